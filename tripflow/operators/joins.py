@@ -1,0 +1,29 @@
+"""Joins against lookup tables, broadcast only behind a row-count check."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A lookup with at most this many rows is shipped whole to every task.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def bounded_rows(df: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` holds at most ``limit`` rows (reads at most limit + 1)."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def small_side(lookup: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``lookup`` with a broadcast hint if its row count is proven small.
+
+    A lookup above the limit is returned unhinted, so Spark plans a shuffle
+    join (or converts it at run time when adaptive execution sees it is small).
+    """
+    return F.broadcast(lookup) if bounded_rows(lookup, limit) else lookup
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: Column | list | str,
+                how: str = "left", limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a fact frame to a lookup, broadcasting the lookup when it is small."""
+    return facts.join(small_side(lookup, limit), on, how)
