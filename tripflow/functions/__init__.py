@@ -26,7 +26,9 @@ VENDOR_NAMES = {
 # Text layout of trip times in keys, messages and API payloads.
 TS_TEXT = "yyyy-MM-dd HH:mm:ss"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def col(c: str | Column) -> Column:
@@ -88,7 +90,7 @@ def vendor_name(c: str | Column) -> Column:
 
 def epoch_seconds(c: str | Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a wall-clock timestamp, zone-free."""
-    return F.timestamp_diff("SECOND", _EPOCH_NTZ, col(c).cast("timestamp_ntz"))
+    return F.timestamp_diff("SECOND", _epoch_ntz(), col(c).cast("timestamp_ntz"))
 
 
 def duration_minutes(pickup: str | Column, dropoff: str | Column) -> Column:

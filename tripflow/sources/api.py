@@ -152,3 +152,21 @@ SELECT payment_type, trips, round(100.0 * trips / sum(trips) OVER (), 2)::DOUBLE
 TOTAL_TIPS_SQL = f"""
 SELECT round(sum(tip_amt), 2) AS total_tips FROM ({LOAD_API_TRIPS_SQL})
 """
+
+
+def pickup_date_range_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripflow.plans.analytics import pickup_date_range
+
+    return pickup_date_range(api_trips_job(spark, source_dir))
+
+
+def payment_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripflow.plans.analytics import payment_share
+
+    return payment_share(api_trips_job(spark, source_dir))
+
+
+def total_tips_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tripflow.plans.analytics import total_tips
+
+    return total_tips(api_trips_job(spark, source_dir))

@@ -198,16 +198,17 @@ def write_parquet_repartitioned(df: DataFrame, path: str, files: int = 4) -> Non
 
 
 def write_partitioned_clustered(df: DataFrame, path: str, partition_column: str,
-                                cluster_by: list[str]) -> None:
+                                cluster_by: list[str], tasks: int | None = None) -> None:
     """Partition by ``partition_column`` and sort rows by ``cluster_by`` inside each.
 
-    Rows are shuffled by the partition value so each partition folder is
-    written by one task, then sorted, so Parquet row-group statistics on the
-    cluster columns let readers skip row groups.
+    Rows are range-partitioned on (partition value, cluster columns): every
+    task takes a contiguous slice, so a large day is split over several tasks
+    and each file covers a narrow range of the cluster columns, whose Parquet
+    row-group statistics then let readers skip row groups.
     """
-    ordered = (df.repartition(F.col(partition_column))
-               .sortWithinPartitions(partition_column, *cluster_by))
-    write_replace(ordered, path, [partition_column])
+    keys = [partition_column, *cluster_by]
+    ranged = (df.repartitionByRange(tasks, *keys) if tasks else df.repartitionByRange(*keys))
+    write_replace(ranged.sortWithinPartitions(*keys), path, [partition_column])
 
 
 def write_append_new_columns(batch: DataFrame, path: str,
