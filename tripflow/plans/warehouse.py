@@ -75,27 +75,30 @@ def int_trips_unioned(stg_green: DataFrame, stg_yellow: DataFrame) -> DataFrame:
     return green.select(*UNIONED_COLUMNS).unionByName(yellow.select(*UNIONED_COLUMNS))
 
 
-def int_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
+def int_trips(unioned: DataFrame, payment_types: DataFrame | None) -> DataFrame:
     """Unioned trips, one per trip key, with a surrogate ``trip_id``.
 
     Among rows sharing vendor, pickup time, pickup location and service (NULLs
     equal) the earliest dropoff wins (NULL last), then the smallest total; the
     remaining columns break any further tie so reruns keep the same row.
     A missing payment code becomes 0; a code without a lookup row is 'Unknown'.
+    Without ``payment_types`` the description column is left out.
     """
     trips = unioned.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
     first = [F.col("dropoff_datetime").asc_nulls_last(), F.col("total_amount").asc_nulls_last()]
     rest = [F.col(c).asc_nulls_last() for c in UNIONED_COLUMNS
             if c not in TRIP_KEY + ["dropoff_datetime", "total_amount"]]
     kept = keep_first(trips, TRIP_KEY, first + rest)
+    trip_id = surrogate_key(F.col("vendor_id"), ts_text("pickup_datetime"),
+                            F.col("pickup_location_id"), F.col("service_type")).alias("trip_id")
+    if payment_types is None:
+        return kept.select(trip_id, *INT_TRIPS_COLUMNS[1:-1])
     payments = payment_types.select(
         F.col("payment_type").cast("int").alias("_code"),
         F.col("description").alias("_description"))
     described = kept.join(small_side(payments), F.col("payment_type") == F.col("_code"), "left")
     return described.select(
-        surrogate_key(F.col("vendor_id"), ts_text("pickup_datetime"),
-                      F.col("pickup_location_id"), F.col("service_type")).alias("trip_id"),
-        *[c for c in INT_TRIPS_COLUMNS[1:-1]],
+        trip_id, *INT_TRIPS_COLUMNS[1:-1],
         F.coalesce(F.col("_description"), F.lit(UNKNOWN_PAYMENT)).alias("payment_type_description"),
     )
 
@@ -210,7 +213,14 @@ class Model:
 
     @property
     def mart(self) -> DataFrame:
-        return fct_monthly_zone_revenue(self.fct_trips)
+        """The mart over the fact rows, reading only what it needs: the
+        payment description and dropoff zones do not enter the mart, so those
+        two lookups are not joined on this path."""
+        trips = int_trips(self.unioned, None)
+        zones = small_side(self.zones.select(F.col("location_id").alias("_pu_id"),
+                                             F.col("zone").alias("pickup_zone")))
+        return fct_monthly_zone_revenue(
+            trips.join(zones, F.col("pickup_location_id") == F.col("_pu_id"), "left"))
 
 
 def int_trips_unioned_job(spark: SparkSession, source_dir: str) -> DataFrame:
