@@ -139,3 +139,36 @@ def test_file_stats_and_row_counts_match_sql(spark, sf):
     con = oracle.duck_over(sf)
     oracle.assert_same(files.file_size_stats_job(spark, sf), con, files.FILE_SIZE_STATS_SQL)
     oracle.assert_same(files.load_row_counts_job(spark, sf), con, files.LOAD_ROW_COUNTS_SQL)
+
+
+def test_conform_schema_goes_through_double(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.DoubleType()),
+                           T.StructField("missing", T.StringType())])
+    df = spark.createDataFrame([("2.5", float("nan"), 1), ("3.0", 1.5, 2), (None, None, 3)],
+                               "a string, b double, extra int")
+    out = files.conform_schema(df, schema)
+    assert out.columns == ["a", "b"]
+    assert [tuple(r) for r in out.collect()] == [(2, None), (3, 1.5), (None, None)]
+
+
+def test_load_green_month_replaces(spark, sf, scratch):
+    green = spark.read.parquet(f"{sf}/green_tripdata.parquet")
+    zones = spark.read.parquet(f"{sf}/taxi_zones.parquet")
+    files.load_green_month(spark, green, zones, 2024, 9, scratch)
+    loaded = files.load_green_month(spark, green, zones, 2024, 10, scratch)
+    oracle.assert_same(loaded.select(*files.LOAD_GREEN_MONTH_COLUMNS), oracle.duck_over(sf),
+                       files.LOAD_GREEN_MONTH_SQL)
+    assert spark.read.parquet(f"{scratch}/zones").count() == 265
+    empty = files.load_green_month(spark, green, zones, 1999, 1, scratch)
+    assert empty.count() == 0
+
+
+def test_csv_to_parquet_gzip(spark, scratch):
+    df = spark.createDataFrame([(1, "a", 2024), (2, "b", 2025)], "id int, s string, year int")
+    df.write.option("header", "true").option("compression", "gzip").csv(f"{scratch}/csv")
+    files.csv_to_parquet(spark, f"{scratch}/csv", f"{scratch}/pq", schema=df.schema,
+                         partition_by=["year"])
+    back = spark.read.parquet(f"{scratch}/pq").select("id", "s", "year")
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "a", 2024), (2, "b", 2025)]

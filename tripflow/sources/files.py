@@ -238,3 +238,72 @@ FROM (SELECT 'green' AS service, source_file FROM green_tripdata
       UNION ALL SELECT 'fhv', source_file FROM fhv_tripdata)
 GROUP BY 1, 2, 3
 """
+
+
+def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Keep the declared columns that exist, in declared order, cast to their types.
+
+    Integer columns go through double first, so a value stored as a float
+    (such as 1.0) becomes an integer rounded half to even, and NaN becomes
+    NULL in every numeric column.
+    """
+    have = set(df.columns)
+    cols = []
+    for f in schema.fields:
+        if f.name not in have:
+            continue
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.LongType, T.IntegerType)):
+            d = c.cast("double")
+            c = F.bround(F.when(~F.isnan(d), d), 0).cast(f.dataType)
+        elif isinstance(f.dataType, T.DoubleType):
+            d = c.cast("double")
+            c = F.when(~F.isnan(d), d)
+        else:
+            c = c.cast(f.dataType)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
+LOAD_GREEN_MONTH_COLUMNS = ["VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime",
+                            "PULocationID", "DOLocationID", "passenger_count", "trip_distance",
+                            "tip_amount", "total_amount", "payment_type"]
+
+
+def load_green_month(spark: SparkSession, green: DataFrame, zones: DataFrame, year: int,
+                     month: int, target: str) -> DataFrame:
+    """Replace ``target/green_trips`` with one monthly file's green trips and
+    ``target/zones`` with the zone lookup; returns the loaded trips.
+
+    Rows are those of ``green_tripdata_YYYY-MM.parquet`` (late pickups and
+    repeats included), conformed to the declared green columns. An empty month
+    yields an empty table.
+    """
+    from tripflow.writers.strategies import read_at, write_replace
+
+    name = f"green_tripdata_{year:04d}-{month:02d}.parquet"
+    trips = conform_schema(green.filter(F.col("source_file") == name), GREEN_SCHEMA)
+    write_replace(trips, f"{target}/green_trips")
+    write_replace(zones, f"{target}/zones")
+    return read_at(spark, f"{target}/green_trips")
+
+
+def load_green_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load October 2024 of the green trips into a fresh folder."""
+    from tripflow.session import run_folder
+
+    from tripflow.sources.tables import ZONES
+
+    loaded = load_green_month(spark, read_table(spark, source_dir, GREEN),
+                              read_table(spark, source_dir, ZONES), 2024, 10,
+                              run_folder(spark, "green-month"))
+    return loaded.select(*LOAD_GREEN_MONTH_COLUMNS)
+
+
+LOAD_GREEN_MONTH_SQL = """
+SELECT VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID,
+       passenger_count, CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END AS trip_distance,
+       CASE WHEN isnan(tip_amount) THEN NULL ELSE tip_amount END AS tip_amount,
+       CASE WHEN isnan(total_amount) THEN NULL ELSE total_amount END AS total_amount, payment_type
+FROM green_tripdata WHERE source_file = 'green_tripdata_2024-10.parquet'
+"""

@@ -231,3 +231,9 @@ def write_append_new_columns(batch: DataFrame, path: str,
     cols += [F.col(c) for c in added]
     write_append(batch.select(*cols), path, partition_by)
     return added
+
+
+def write_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Keep a query as a session view that follows its sources on every read."""
+    df.createOrReplaceTempView(name)
+    return spark.table(name)
