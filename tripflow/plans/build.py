@@ -25,7 +25,7 @@ from tripflow.plans.warehouse import (BUILD_REPORT_COLUMNS, FCT_TRIPS_COLUMNS, F
 from tripflow.quality.checks import (CheckFailed, check_not_null, check_relationships,
                                      check_unique, check_unique_combination,
                                      column_checks, enforce, enforce_contract, union_all)
-from tripflow.session import cut_lineage, prepare, run_folder
+from tripflow.session import cut_lineage, partitions_for, prepare, run_folder
 from tripflow.sources.tables import FHV, GREEN, PAYMENTS, YELLOW, ZONES, read_table
 from tripflow.writers.strategies import (read_at, table_exists, write_partitions,
                                          write_replace)
@@ -47,8 +47,8 @@ def write_fact(fact: DataFrame, path: str, whole_table: bool = True) -> None:
     the time line, a busy month is spread over many tasks, and each file
     holds a narrow time range, which helps later time filters skip row groups.
     """
-    rows = (fact.withColumn(FACT_PARTITION, month_start("pickup_datetime"))
-            .repartitionByRange(FACT_PARTITION, "pickup_datetime"))
+    tagged = fact.withColumn(FACT_PARTITION, month_start("pickup_datetime"))
+    rows = tagged.repartitionByRange(partitions_for(tagged), FACT_PARTITION, "pickup_datetime")
     if whole_table:
         write_replace(rows, path, [FACT_PARTITION])
     else:

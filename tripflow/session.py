@@ -76,3 +76,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Target bytes per task and output file for the large writes.
+TARGET_PARTITION_BYTES = 512 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes and the plan), without running it."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return 0
+
+
+def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Number of tasks so each handles about ``target_bytes`` of ``df``.
+
+    Never fewer than the session's default parallelism, so small inputs still
+    use every core; large inputs get as many tasks as their size needs rather
+    than a fixed shuffle-partition count.
+    """
+    floor = df.sparkSession.sparkContext.defaultParallelism
+    return max(floor, -(-estimated_bytes(df) // target_bytes))

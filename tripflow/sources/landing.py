@@ -105,8 +105,7 @@ def ingest_raw_trip_files(spark: SparkSession, source_dir: str, lake: str, servi
         new_months = [(r[0], r[1]) for r in rows.select("year", "month").distinct().collect()]
         if not new_months:
             continue
-        write_partitions(rows.repartition("year", "month", "source_file"), target,
-                         ["year", "month"])
+        write_partitions(rows, target, ["year", "month"])
         chosen = F.lit(False)
         for y, m in new_months:
             chosen = chosen | ((F.col("year") == y) & (F.col("month") == m))

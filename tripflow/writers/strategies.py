@@ -24,7 +24,7 @@ from pyspark.sql.utils import AnalysisException
 from tripflow.functions import day_of
 from tripflow.operators.filters import in_window
 from tripflow.operators.joins import small_side
-from tripflow.session import cut_lineage
+from tripflow.session import cut_lineage, partitions_for
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -207,7 +207,7 @@ def write_partitioned_clustered(df: DataFrame, path: str, partition_column: str,
     row-group statistics then let readers skip row groups.
     """
     keys = [partition_column, *cluster_by]
-    ranged = (df.repartitionByRange(tasks, *keys) if tasks else df.repartitionByRange(*keys))
+    ranged = df.repartitionByRange(tasks or partitions_for(df), *keys)
     write_replace(ranged.sortWithinPartitions(*keys), path, [partition_column])
 
 
