@@ -52,8 +52,12 @@ def safe_cast(c: str | Column, data_type: str, strict: bool = False) -> Column:
 
 
 def to_money(c: str | Column) -> Column:
-    """Double to ``decimal(18,3)``, rounded half up to three places; NaN is NULL."""
-    return F.round(nan_to_null(c), 3).cast(MONEY)
+    """Double to ``decimal(18,3)``, rounded half up to three places; NaN is NULL.
+
+    Spark's double-to-decimal cast already rounds half up from the double's
+    shortest decimal text, so no separate ``round`` pass is needed.
+    """
+    return nan_to_null(c).cast(MONEY)
 
 
 def to_code(c: str | Column) -> Column:

@@ -215,8 +215,13 @@ def payment_share(api_trips: DataFrame) -> DataFrame:
 
 
 def total_tips(api_trips: DataFrame) -> DataFrame:
-    """Sum of tips to two places."""
-    return api_trips.agg(F.round(F.sum("tip_amt"), 2).alias("total_tips"))
+    """Sum of tips, rounded half up to two places.
+
+    Tips are summed as exact decimals, so the rounding does not depend on the
+    order in which tasks add them up.
+    """
+    exact = F.sum(F.col("tip_amt").cast("decimal(20,6)"))
+    return api_trips.agg(F.round(exact, 2).cast("double").alias("total_tips"))
 
 
 def top_authors(books: DataFrame, authors: DataFrame, k: int = 10) -> DataFrame:

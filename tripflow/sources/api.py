@@ -150,7 +150,8 @@ SELECT payment_type, trips, round(100.0 * trips / sum(trips) OVER (), 2)::DOUBLE
 """
 
 TOTAL_TIPS_SQL = f"""
-SELECT round(sum(tip_amt), 2) AS total_tips FROM ({LOAD_API_TRIPS_SQL})
+SELECT CAST(round(sum(CAST(tip_amt AS DECIMAL(20,6))), 2) AS DOUBLE) AS total_tips
+FROM ({LOAD_API_TRIPS_SQL})
 """
 
 
