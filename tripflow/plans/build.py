@@ -25,7 +25,7 @@ from tripflow.plans.warehouse import (BUILD_REPORT_COLUMNS, FCT_TRIPS_COLUMNS, F
 from tripflow.quality.checks import (CheckFailed, check_not_null, check_relationships,
                                      check_unique, check_unique_combination,
                                      column_checks, enforce, enforce_contract, union_all)
-from tripflow.session import cut_lineage, partitions_for, prepare, run_folder
+from tripflow.session import cut_lineage, partitions_for, prepare, row_salt, run_folder
 from tripflow.sources.tables import FHV, GREEN, PAYMENTS, YELLOW, ZONES, read_table
 from tripflow.writers.strategies import (read_at, table_exists, write_partitions,
                                          write_replace)
@@ -43,12 +43,15 @@ def write_fact(fact: DataFrame, path: str, whole_table: bool = True) -> None:
     ``whole_table`` replaces the table; otherwise only the months present in
     ``fact`` are replaced.
 
-    Rows are range-partitioned on pickup time first: tasks get even slices of
-    the time line, a busy month is spread over many tasks, and each file
-    holds a narrow time range, which helps later time filters skip row groups.
+    Rows are range-partitioned on pickup time first (with a row salt, so even
+    one pickup instant holding most rows is split): tasks get even slices of
+    the time line, a busy month is spread over many tasks, and each file holds
+    a narrow, sorted time range, so time filters skip files and row groups.
     """
     tagged = fact.withColumn(FACT_PARTITION, month_start("pickup_datetime"))
-    rows = tagged.repartitionByRange(partitions_for(tagged), FACT_PARTITION, "pickup_datetime")
+    rows = (tagged.repartitionByRange(partitions_for(tagged), FACT_PARTITION, "pickup_datetime",
+                                      row_salt())
+            .sortWithinPartitions(FACT_PARTITION, "pickup_datetime"))
     if whole_table:
         write_replace(rows, path, [FACT_PARTITION])
     else:

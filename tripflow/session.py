@@ -21,6 +21,9 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Merge session fragments inside each task before the shuffle, so a busy
+    # pickup location sends partial sessions rather than every event.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -99,3 +102,16 @@ def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) ->
     """
     floor = df.sparkSession.sparkContext.defaultParallelism
     return max(floor, -(-estimated_bytes(df) // target_bytes))
+
+
+def row_salt():
+    """A per-row value that differs even between identical rows.
+
+    Used as the last key of a range partitioning so that a single hot key,
+    or many copies of one row, still spreads over several tasks. It is
+    derived from the row's position in its input partition, so a retried
+    task assigns the same values.
+    """
+    from pyspark.sql import functions as F
+
+    return F.monotonically_increasing_id()

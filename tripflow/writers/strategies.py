@@ -24,7 +24,7 @@ from pyspark.sql.utils import AnalysisException
 from tripflow.functions import day_of
 from tripflow.operators.filters import in_window
 from tripflow.operators.joins import small_side
-from tripflow.session import cut_lineage, partitions_for
+from tripflow.session import cut_lineage, partitions_for, row_salt
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -201,13 +201,14 @@ def write_partitioned_clustered(df: DataFrame, path: str, partition_column: str,
                                 cluster_by: list[str], tasks: int | None = None) -> None:
     """Partition by ``partition_column`` and sort rows by ``cluster_by`` inside each.
 
-    Rows are range-partitioned on (partition value, cluster columns): every
-    task takes a contiguous slice, so a large day is split over several tasks
-    and each file covers a narrow range of the cluster columns, whose Parquet
+    Rows are range-partitioned on (partition value, cluster columns, row
+    salt): every task takes a contiguous slice, so a large day - or one
+    vendor's day holding most rows - is split over several tasks, and each
+    file covers a narrow range of the cluster columns, whose Parquet
     row-group statistics then let readers skip row groups.
     """
     keys = [partition_column, *cluster_by]
-    ranged = df.repartitionByRange(tasks or partitions_for(df), *keys)
+    ranged = df.repartitionByRange(tasks or partitions_for(df), *keys, row_salt())
     write_replace(ranged.sortWithinPartitions(*keys), path, [partition_column])
 
 
