@@ -241,19 +241,23 @@ def top_payment_types(report: DataFrame, k: int = 10) -> DataFrame:
 # -- jobs with default arguments ----------------------------------------------
 
 def short_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Green trips of October 2024 of at most one mile."""
     return short_trips(read_table(spark, source_dir, GREEN), *DEFAULT_MONTH)
 
 
 def longest_trip_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pickup day of the longest green trip under 100 miles."""
     return longest_trip_day(read_table(spark, source_dir, GREEN))
 
 
 def top_pickup_zone_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pickup zone with the largest green total amount on 15 October 2024."""
     return top_pickup_zone(read_table(spark, source_dir, GREEN),
                            read_table(spark, source_dir, ZONES), DEFAULT_DAY)
 
 
 def largest_tip_dropoff_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dropoff zone of the largest tip from the default pickup zone in October 2024."""
     return largest_tip_dropoff(read_table(spark, source_dir, GREEN),
                                read_table(spark, source_dir, ZONES),
                                DEFAULT_PICKUP_ZONE, *DEFAULT_MONTH)
@@ -266,23 +270,28 @@ def trips_in_period_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def zero_fare_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yellow trips with a zero fare."""
     return zero_fare_trips(read_table(spark, source_dir, YELLOW))
 
 
 def vendors_in_range_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yellow vendors with a dropoff from 1 to 15 March 2024 (closed range)."""
     return vendors_in_range(read_table(spark, source_dir, YELLOW), *DEFAULT_DROPOFF_RANGE)
 
 
 def least_frequent_zones_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten pickup locations with fewest yellow pickups in October 2024."""
     return least_frequent_zones(read_table(spark, source_dir, YELLOW),
                                 read_table(spark, source_dir, ZONES), *DEFAULT_MONTH)
 
 
 def longest_trip_hours_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Longest yellow trip in hours."""
     return longest_trip_hours(read_table(spark, source_dir, YELLOW))
 
 
 def distinct_pickup_locations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct yellow pickup locations."""
     return distinct_pickup_locations(read_table(spark, source_dir, YELLOW))
 
 
@@ -298,22 +307,27 @@ def raw_pickups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_pickup_locations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct pickup locations per month, both services."""
     return approx_distinct_pickup_locations(raw_pickups(spark, source_dir))
 
 
 def best_zone_of_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Green pickup zone with the most revenue in 2024."""
     return best_zone_of_year(Model(spark, source_dir).mart, *DEFAULT_REVENUE_YEAR)
 
 
 def service_month_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Green trips of October 2024 according to the mart."""
     return service_month_trips(Model(spark, source_dir).mart, "Green", *DEFAULT_MONTH)
 
 
 def trip_duration_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Implausible-duration counts per service and month."""
     return trip_duration_profile(Model(spark, source_dir).fct_trips)
 
 
 def fhv_monthly_base_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For-hire trips per base number and month."""
     return fhv_monthly_base_trips(stg_fhv_trips(read_table(spark, source_dir, FHV)))
 
 
