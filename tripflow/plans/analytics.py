@@ -323,7 +323,7 @@ def service_month_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trip_duration_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Implausible-duration counts per service and month."""
-    return trip_duration_profile(Model(spark, source_dir).fct_trips)
+    return trip_duration_profile(Model(spark, source_dir).trip_durations)
 
 
 def fhv_monthly_base_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -209,7 +209,19 @@ class Model:
 
     @property
     def dim_vendors(self) -> DataFrame:
-        return dim_vendors(self.fct_trips)
+        """Vendors of the fact table. Deduplication keeps one row of every trip
+        key, and the vendor is part of the key, so the fact's vendors are the
+        unioned rows' vendors: no deduplication shuffle is needed here."""
+        return dim_vendors(self.unioned)
+
+    @property
+    def trip_durations(self) -> DataFrame:
+        """Fact rows reduced to service, pickup time, duration and distance;
+        the lookups do not enter these columns, so they are not joined."""
+        return (int_trips(self.unioned, None)
+                .select("service_type", "pickup_datetime", "trip_distance",
+                        duration_minutes("pickup_datetime", "dropoff_datetime")
+                        .alias("trip_duration_minutes")))
 
     @property
     def mart(self) -> DataFrame:
