@@ -172,3 +172,19 @@ def test_csv_to_parquet_gzip(spark, scratch):
                          partition_by=["year"])
     back = spark.read.parquet(f"{scratch}/pq").select("id", "s", "year")
     assert sorted(tuple(r) for r in back.collect()) == [(1, "a", 2024), (2, "b", 2025)]
+
+
+def test_land_files_copies_and_reports_failures(spark, scratch):
+    base = scratch.replace("file:", "")
+    spark.createDataFrame([(1,)], "a int").coalesce(1).write.parquet(f"{base}/src")
+    import os
+
+    part = next(f for f in os.listdir(f"{base}/src") if f.endswith(".parquet"))
+    plan = spark.createDataFrame([
+        (f"file://{base}/src/{part}", f"file://{base}/lake/raw/green/2024-01/green_tripdata_2024-01.parquet"),
+        (f"file://{base}/src/absent.parquet", f"file://{base}/lake/raw/green/2024-02/x.parquet"),
+    ], "source string, target string")
+    got = {r["status"]: r for r in landing.land_files(plan, attempts=3, wait_seconds=0).collect()}
+    assert got["landed"]["bytes"] == os.path.getsize(f"{base}/src/{part}")
+    assert got["failed"]["attempts"] == 3 and got["failed"]["error"]
+    assert spark.read.parquet(f"{base}/lake/raw/green/2024-01").count() == 1

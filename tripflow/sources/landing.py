@@ -133,3 +133,60 @@ def ingest_raw_trip_files_job(spark: SparkSession, source_dir: str) -> DataFrame
 
     lake = run_folder(spark, "lake")
     return ingest_raw_trip_files(spark, source_dir, lake, DEFAULT_SERVICES, *DEFAULT_INGEST_RANGE)
+
+
+LANDING_STATUS = ("source string, target string, status string, attempts int, bytes bigint, "
+                  "error string")
+
+
+def land_files(plan: DataFrame, attempts: int = 3, wait_seconds: float = 5.0,
+               tasks: int | None = None) -> DataFrame:
+    """Copy files into the landing area, in parallel, with verified retries.
+
+    ``plan`` holds ``source`` and ``target`` URIs (``file://``, ``hdfs://``,
+    ``s3://`` ... as pyarrow understands them). Rows are spread over ``tasks``
+    tasks; each file gets up to ``attempts`` tries ``wait_seconds`` apart and
+    counts as landed only when the copy's size equals the source's. Returns one
+    status row per file, failures included, so nothing fails silently.
+    """
+
+    def copy_files(pdf_iter):
+        # Defined here so Spark ships it to the Python workers by value.
+        import time
+
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        for pdf in pdf_iter:
+            out = []
+            for source, target in zip(pdf["source"], pdf["target"]):
+                status, tries, size, error = "failed", 0, 0, None
+                for tries in range(1, attempts + 1):
+                    try:
+                        src_fs, src_path = pafs.FileSystem.from_uri(source)
+                        dst_fs, dst_path = pafs.FileSystem.from_uri(target)
+                        size = src_fs.get_file_info(src_path).size
+                        dst_fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
+                        with src_fs.open_input_stream(src_path) as r, \
+                                dst_fs.open_output_stream(dst_path) as w:
+                            while True:
+                                chunk = r.read(8 << 20)
+                                if not chunk:
+                                    break
+                                w.write(chunk)
+                        if dst_fs.get_file_info(dst_path).size == size:
+                            status, error = "landed", None
+                            break
+                        error = "size mismatch after copy"
+                    except Exception as exc:
+                        error = f"{type(exc).__name__}: {exc}"[:500]
+                    if tries < attempts:
+                        time.sleep(wait_seconds)
+                out.append((source, target, status, tries, size if status == "landed" else 0, error))
+            yield pd.DataFrame(out, columns=["source", "target", "status", "attempts", "bytes",
+                                             "error"])
+
+    pairs = plan.select("source", "target")
+    if tasks:
+        pairs = pairs.repartition(tasks)
+    return pairs.mapInPandas(copy_files, LANDING_STATUS)
