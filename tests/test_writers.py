@@ -141,8 +141,7 @@ class TestFactMerge:
 
 def test_view_follows_its_source(spark, scratch):
     spark.createDataFrame([(1,)], "a int").write.parquet(f"{scratch}/t")
-    v = w.write_view(spark, spark.read.parquet(f"{scratch}/t").filter("a > 0"), "positive_rows_view")
+    v = w.write_view(spark, f"SELECT * FROM parquet.`{scratch}/t` WHERE a > 0", "positive_rows_view")
     assert v.count() == 1
     spark.createDataFrame([(2,), (-1,)], "a int").write.mode("append").parquet(f"{scratch}/t")
-    spark.catalog.refreshByPath(f"{scratch}/t")
     assert spark.table("positive_rows_view").count() == 2

@@ -234,7 +234,11 @@ def write_append_new_columns(batch: DataFrame, path: str,
     return added
 
 
-def write_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Keep a query as a session view that follows its sources on every read."""
-    df.createOrReplaceTempView(name)
+def write_view(spark: SparkSession, query: str, name: str) -> DataFrame:
+    """Keep a SQL query as a session view that follows its sources.
+
+    The view stores the query text, which Spark analyses again on every read,
+    so files added to its sources since the view was made are included.
+    """
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {query}")
     return spark.table(name)
