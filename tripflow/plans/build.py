@@ -143,10 +143,12 @@ def build_trip_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_suite_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the warehouse without failing on tests, then report every test."""
+    """Build the warehouse tables, then run every declared test over them as
+    they stand; the run fails (``CheckFailed``) when any test fails, and
+    otherwise returns one row per test."""
     warehouse = run_folder(spark, "warehouse")
     build_trip_warehouse(spark, source_dir, warehouse, run_checks=False)
-    return check_suite(spark, warehouse)
+    return enforce(cut_lineage(check_suite(spark, warehouse)))
 
 
 # ---------------------------------------------------------------------------

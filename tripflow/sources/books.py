@@ -105,11 +105,17 @@ def book_tables(responses: DataFrame) -> dict[str, DataFrame]:
 
 
 def load_book_catalog(spark: SparkSession, responses: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Drop and reload every book table under ``folder``; return the written tables."""
+    """Drop and reload every book table under ``folder``; return the written tables.
+
+    The parsed, deduplicated books are checkpointed once, so the JSON parse
+    and the deduplication shuffle run once for all the tables written.
+    """
+    from tripflow.session import cut_lineage
     from tripflow.writers.strategies import read_at, write_replace
 
+    books = cut_lineage(books_from_responses(responses))
     out = {}
-    for name, frame in book_tables(responses).items():
+    for name, frame in normalize(books, "book_key", "book", "books").items():
         write_replace(frame, f"{folder.rstrip('/')}/{name}")
         out[name] = read_at(spark, f"{folder.rstrip('/')}/{name}")
     return out
