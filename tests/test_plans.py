@@ -50,3 +50,24 @@ def test_day_filter_prunes_partitions(spark, sf, scratch):
     table = partitioned_yellow(spark.read.parquet(f"{sf}/yellow_tripdata.parquet"), scratch)
     q = A.vendors_in_range(table, dt.date(2024, 3, 1), dt.date(2024, 3, 15))
     assert "PartitionFilters: [isnotnull(dropoff_date" in plan(q)
+
+
+def test_lookup_broadcast_only_when_proven_small(spark):
+    from tripflow.operators.joins import small_side
+
+    big = spark.range(0, 1000)
+    small = spark.range(0, 10)
+    facts = spark.range(0, 100000)
+
+    def joined(side):
+        return plan(facts.join(side, "id"))
+
+    assert "BroadcastHashJoin" in joined(small_side(small, limit=100))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in joined(small_side(big, limit=100))
+        assert "BroadcastHashJoin" not in joined(small_side(small, limit=100, max_bytes=1))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup with at most this many rows is shipped whole to every task.
+# A lookup is shipped whole to every task only when it has at most this many
+# rows and Spark estimates it at no more than this many bytes.
 BROADCAST_MAX_ROWS = 100_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def bounded_rows(df: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> bool:
@@ -14,12 +16,19 @@ def bounded_rows(df: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def small_side(lookup: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``lookup`` with a broadcast hint if its row count is proven small.
+def small_side(lookup: DataFrame, limit: int = BROADCAST_MAX_ROWS,
+               max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``lookup`` with a broadcast hint if it is proven small.
 
-    A lookup above the limit is returned unhinted, so Spark plans a shuffle
-    join (or converts it at run time when adaptive execution sees it is small).
+    The row count is checked by reading at most ``limit + 1`` rows, and the
+    plan's size estimate must stay under ``max_bytes``. A lookup above either
+    limit is returned unhinted, so Spark plans a shuffle join (or converts it
+    at run time when adaptive execution measures it small).
     """
+    from tripflow.session import estimated_bytes
+
+    if estimated_bytes(lookup) > max_bytes:
+        return lookup
     return F.broadcast(lookup) if bounded_rows(lookup, limit) else lookup
 
 

@@ -81,16 +81,29 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Target bytes per task and output file for the large writes.
+# Target bytes per task and output file for the large writes, and the most
+# tasks a single write is split into.
 TARGET_PARTITION_BYTES = 512 * 1024 * 1024
+MAX_PARTITIONS = 200_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes and the plan), without running it."""
+    """Size estimate of ``df`` without running it.
+
+    Catalyst's estimate for the whole plan can blow up through joins, so it
+    is capped by the summed size of the plan's inputs (its leaf scans).
+    """
+    def as_int(v) -> int:
+        return int(v) if isinstance(v, int) else int(v.toString())
+
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        plan = df._jdf.queryExecution().optimizedPlan()
+        whole = as_int(plan.stats().sizeInBytes())
+        leaves = plan.collectLeaves()
+        inputs = sum(as_int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
     except Exception:
         return 0
+    return min(whole, inputs) if inputs else whole
 
 
 def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
@@ -101,7 +114,7 @@ def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) ->
     than a fixed shuffle-partition count.
     """
     floor = df.sparkSession.sparkContext.defaultParallelism
-    return max(floor, -(-estimated_bytes(df) // target_bytes))
+    return int(min(MAX_PARTITIONS, max(floor, -(-estimated_bytes(df) // target_bytes))))
 
 
 def row_salt():
