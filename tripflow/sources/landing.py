@@ -88,16 +88,17 @@ def ingest_raw_trip_files(spark: SparkSession, source_dir: str, lake: str, servi
     row per (service, source_file) landed by this run with its row count.
     """
     landed = []
-    lo, hi = first[0] * 100 + first[1], last[0] * 100 + last[1]
     for service in services:
+        # The range's file names, from the manifest: an IN list on the file
+        # column reaches the Parquet scan, unlike a pattern match.
+        names = [r["file_name"] for r in
+                 period_manifest(spark, [service], first, last).select("file_name").collect()]
         raw = read_table(spark, source_dir, RAW_TRIPS[service])
-        period = F.regexp_extract("source_file", FILE_PERIOD_PATTERN, 1).cast("int") * 100 \
-            + F.regexp_extract("source_file", FILE_PERIOD_PATTERN, 2).cast("int")
-        rows = (raw.withColumn("year", F.regexp_extract("source_file", FILE_PERIOD_PATTERN, 1)
-                               .cast("int"))
-                .withColumn("month", F.regexp_extract("source_file", FILE_PERIOD_PATTERN, 2)
+        rows = (raw.filter(F.col("source_file").isin(names))
+                .withColumn("year", F.regexp_extract("source_file", FILE_PERIOD_PATTERN, 1)
                             .cast("int"))
-                .filter(period.between(lo, hi)))
+                .withColumn("month", F.regexp_extract("source_file", FILE_PERIOD_PATTERN, 2)
+                            .cast("int")))
         target = f"{lake.rstrip('/')}/{RAW_TRIPS[service]}"
         if table_exists(spark, target):
             present = read_at(spark, target).select("year", "month").distinct()
