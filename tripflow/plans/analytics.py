@@ -395,3 +395,32 @@ SELECT dispatching_base_num, CAST(date_trunc('month', pickup_datetime) AS DATE)
        count(*)::BIGINT AS trips
 FROM fhv_tripdata WHERE dispatching_base_num IS NOT NULL GROUP BY 1, 2
 """
+
+
+def _model_sql():
+    from tripflow.plans.warehouse import FCT_MONTHLY_ZONE_REVENUE_SQL, FCT_TRIPS_SQL
+
+    return FCT_MONTHLY_ZONE_REVENUE_SQL, FCT_TRIPS_SQL
+
+
+BEST_ZONE_OF_YEAR_SQL = f"""
+SELECT pickup_zone, CAST(sum(revenue_monthly_total_amount) AS DECIMAL(28,3)) AS revenue
+FROM ({_model_sql()[0]})
+WHERE service_type = 'Green' AND year(revenue_month) = 2024
+GROUP BY pickup_zone ORDER BY revenue DESC, pickup_zone ASC LIMIT 1
+"""
+
+SERVICE_MONTH_TRIPS_SQL = f"""
+SELECT CAST(coalesce(sum(total_monthly_trips), 0) AS BIGINT) AS trips
+FROM ({_model_sql()[0]})
+WHERE service_type = 'Green' AND revenue_month = DATE '2024-10-01'
+"""
+
+TRIP_DURATION_PROFILE_SQL = f"""
+SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS month,
+       count(*)::BIGINT AS trips,
+       count(*) FILTER (WHERE trip_duration_minutes < 0)::BIGINT AS negative,
+       count(*) FILTER (WHERE trip_duration_minutes > 1440)::BIGINT AS over_day,
+       count(*) FILTER (WHERE trip_distance = 0)::BIGINT AS zero_distance
+FROM ({_model_sql()[1]}) GROUP BY 1, 2
+"""

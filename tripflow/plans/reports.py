@@ -232,7 +232,12 @@ def backfill_trip_months_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("trip_date", "service_type", "payment_type_name", "trip_count")
 
 
-STG_CLEAN_TRIPS_SQL = """
+def stg_clean_trips_sql(start: str, end: str) -> str:
+    """Clean staging in DuckDB SQL for the window ``[start, end)``."""
+    return _STG_CLEAN_TRIPS_TEMPLATE.replace("{start}", start).replace("{end}", end)
+
+
+_STG_CLEAN_TRIPS_TEMPLATE = """
 WITH t AS (
   SELECT 'green' AS service_type, lpep_pickup_datetime AS pickup_datetime,
          lpep_dropoff_datetime AS dropoff_datetime, CAST(PULocationID AS INTEGER) AS pickup_location_id,
@@ -253,7 +258,7 @@ WITH t AS (
   FROM yellow_tripdata
 ), f AS (
   SELECT * FROM t
-  WHERE pickup_datetime >= TIMESTAMP '2024-10-01' AND pickup_datetime < TIMESTAMP '2024-11-01'
+  WHERE pickup_datetime >= TIMESTAMP '{start}' AND pickup_datetime < TIMESTAMP '{end}'
     AND dropoff_datetime IS NOT NULL AND pickup_location_id IS NOT NULL
     AND dropoff_location_id IS NOT NULL AND fare_amount IS NOT NULL AND fare_amount >= 0
     AND (total_amount IS NULL OR total_amount >= 0)
@@ -271,12 +276,31 @@ SELECT f.service_type, f.pickup_datetime, f.dropoff_datetime, f.pickup_location_
 FROM f LEFT JOIN payment_types p ON f.payment_type = p.payment_type
 """
 
-DAILY_TRIPS_REPORT_SQL = f"""
+STG_CLEAN_TRIPS_SQL = stg_clean_trips_sql("2024-10-01", "2024-11-01")
+
+
+def daily_trips_report_sql(start: str, end: str) -> str:
+    """The daily report in DuckDB SQL for the window ``[start, end)``."""
+    return f"""
 SELECT CAST(pickup_datetime AS DATE) AS trip_date, service_type, payment_type_name,
        count(*)::BIGINT AS trip_count, CAST(sum(fare_amount) AS DECIMAL(28,3)) AS total_fare,
        CAST(sum(tip_amount) AS DECIMAL(28,3)) AS total_tip,
        CAST(sum(total_amount) AS DECIMAL(28,3)) AS total_amount
-FROM ({STG_CLEAN_TRIPS_SQL}) GROUP BY 1, 2, 3
+FROM ({stg_clean_trips_sql(start, end)}) GROUP BY 1, 2, 3
+"""
+
+
+DAILY_TRIPS_REPORT_SQL = daily_trips_report_sql("2024-10-01", "2024-11-01")
+
+TOP_PAYMENT_TYPES_SQL = f"""
+SELECT payment_type_name, sum(trip_count)::BIGINT AS trips
+FROM ({daily_trips_report_sql("2024-01-01", "2025-01-01")})
+GROUP BY 1 ORDER BY trips DESC, payment_type_name ASC NULLS LAST LIMIT 10
+"""
+
+BACKFILL_TRIP_MONTHS_SQL = f"""
+SELECT trip_date, service_type, payment_type_name, trip_count
+FROM ({daily_trips_report_sql("2024-01-01", "2024-04-01")})
 """
 
 STAGE_AND_REPORT_WINDOW_SQL = f"""

@@ -191,3 +191,48 @@ def land_files(plan: DataFrame, attempts: int = 3, wait_seconds: float = 5.0,
     if tasks:
         pairs = pairs.repartition(tasks)
     return pairs.mapInPandas(copy_files, LANDING_STATUS)
+
+
+_MANIFEST_SQL = """
+SELECT s.service, CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month,
+       printf('%s_tripdata_%04d-%02d.parquet', s.service, year(m), month(m)) AS file_name
+FROM (VALUES ('green'), ('yellow'), ('fhv')) s(service),
+     generate_series(DATE '2023-01-01', DATE '2024-12-01', INTERVAL 1 MONTH) g(m)
+"""
+
+_LANDED_SQL = r"""
+SELECT regexp_extract(path, '^(?:.*/)?raw/([^/]+)/(\d{4})-(\d{2})/([^/]+)$', 1) AS service,
+       CAST(regexp_extract(path, '^(?:.*/)?raw/([^/]+)/(\d{4})-(\d{2})/([^/]+)$', 2) AS INTEGER) AS year,
+       CAST(regexp_extract(path, '^(?:.*/)?raw/([^/]+)/(\d{4})-(\d{2})/([^/]+)$', 3) AS INTEGER) AS month,
+       length
+FROM landed_files
+WHERE regexp_extract(path, '^(?:.*/)?raw/([^/]+)/(\d{4})-(\d{2})/([^/]+)$', 4) LIKE '%.parquet'
+"""
+
+SKIP_LOADED_PERIODS_SQL = f"""
+SELECT m.* FROM ({_MANIFEST_SQL}) m
+WHERE NOT EXISTS (SELECT 1 FROM ({_LANDED_SQL}) l
+                  WHERE l.service = m.service AND l.year = m.year AND l.month = m.month
+                    AND l.length > 0)
+"""
+
+LAND_MONTHLY_FILES_SQL = f"""
+WITH l AS (
+  SELECT service, year, month, count(*) AS matches,
+         count(*) FILTER (WHERE length > 0) AS files,
+         sum(CASE WHEN length > 0 THEN length ELSE 0 END) AS bytes
+  FROM ({_LANDED_SQL}) GROUP BY 1, 2, 3)
+SELECT m.service, printf('%04d-%02d', m.year, m.month) AS month,
+       CASE WHEN l.files > 0 THEN 'landed' WHEN l.matches > 0 THEN 'empty' ELSE 'missing' END AS status,
+       CAST(coalesce(l.files, 0) AS BIGINT) AS files, CAST(coalesce(l.bytes, 0) AS BIGINT) AS bytes
+FROM ({_MANIFEST_SQL}) m LEFT JOIN l ON l.service = m.service AND l.year = m.year AND l.month = m.month
+"""
+
+INGEST_RAW_TRIP_FILES_SQL = r"""
+SELECT service, source_file, count(*)::BIGINT AS rows
+FROM (SELECT 'green' AS service, source_file FROM green_tripdata
+      UNION ALL SELECT 'yellow', source_file FROM yellow_tripdata
+      UNION ALL SELECT 'fhv', source_file FROM fhv_tripdata)
+WHERE regexp_extract(source_file, '_tripdata_(\d{4}-\d{2})', 1) BETWEEN '2024-01' AND '2024-06'
+GROUP BY 1, 2
+"""
