@@ -1,4 +1,4 @@
-"""Joins against lookup tables, broadcast only behind a row-count check."""
+"""Joins against lookup tables, broadcast only behind row-count and size checks."""
 
 from __future__ import annotations
 
