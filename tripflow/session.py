@@ -20,7 +20,6 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Merge session fragments inside each task before the shuffle, so a busy
     # pickup location sends partial sessions rather than every event.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",

@@ -57,17 +57,14 @@ def write_append(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 def write_replace(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the whole table with ``df`` (creating it when absent)."""
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        _writer(df, "overwrite", partition_by).parquet(path)
-    finally:
-        df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    (_writer(df, "overwrite", partition_by)
+     .option("partitionOverwriteMode", "static").parquet(path))
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; others stay as they are."""
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    _writer(df, "overwrite", partition_by).parquet(path)
+    (_writer(df, "overwrite", partition_by)
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
 
 
 def conform_to(df: DataFrame, schema) -> DataFrame:
