@@ -122,6 +122,12 @@ def month_start(c: str | Column) -> Column:
     return F.trunc(F.to_date(col(c)), "month")
 
 
+def parse_utc(c: str | Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text read as a UTC instant, whatever the session
+    time zone; NULL when it does not parse."""
+    return F.try_to_timestamp(F.concat(col(c), F.lit("Z")), F.lit(TS_TEXT + "X"))
+
+
 def parse_ts(c: str | Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to a timestamp; NULL when it does not parse."""
     return F.try_to_timestamp(col(c), F.lit(TS_TEXT))

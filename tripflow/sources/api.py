@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.functions import TS_TEXT
+from tripflow.functions import parse_utc
 from tripflow.operators.dedup import keep_first
 from tripflow.operators.joins import small_side
 from tripflow.sources.tables import API_PAGES, read_table
@@ -78,7 +78,7 @@ def api_trips(pages: DataFrame) -> DataFrame:
     for name, _ in API_TRIP_FIELDS:
         c = F.col(f"r.{name}")
         if name in _TIME_FIELDS:
-            c = F.to_timestamp(c, TS_TEXT)
+            c = parse_utc(c)
         cols.append(c.alias(snake_case(name)))
     return records.select(*cols)
 
