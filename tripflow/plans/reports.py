@@ -119,8 +119,17 @@ def stg_clean_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_trips_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daily report over the default window."""
-    return daily_trips_report(stg_clean_trips_job(spark, source_dir))
+    """Refresh the daily report for the default window in a fresh folder.
+
+    The report table is partitioned by trip date; only the window's days are
+    replaced. Returns the window's rows as written.
+    """
+    path = run_folder(spark, "trips-report") + "/trips_report"
+    start, end = DEFAULT_WINDOW
+    report = daily_trips_report(stg_clean_trips_job(spark, source_dir))
+    write_time_interval(report, path, "trip_date", start, end, date_column="trip_date",
+                        grain="date")
+    return read_at(spark, path).select(*REPORT_COLUMNS).filter(in_window("trip_date", start, end))
 
 
 def top_payment_types_job(spark: SparkSession, source_dir: str) -> DataFrame:

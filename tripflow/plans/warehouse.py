@@ -246,8 +246,18 @@ def int_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fct_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The trip fact table under its 27-column contract."""
-    return Model(spark, source_dir).fct_trips
+    """Write the trip fact table into a fresh folder and return it.
+
+    The frame must match the 27-column contract before anything is written;
+    the empty target makes this a first run, which writes every trip.
+    """
+    from tripflow.plans.build import merge_fact, read_fact
+    from tripflow.quality.checks import enforce_contract
+    from tripflow.session import run_folder
+
+    path = run_folder(spark, "fct-trips")
+    merge_fact(enforce_contract(Model(spark, source_dir).fct_trips, FCT_TRIPS_CONTRACT), path)
+    return read_fact(spark, path)
 
 
 def dim_zones_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -56,9 +56,19 @@ def check_source_freshness_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def check_schema_contract_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare the fact frame with its contract; write it only when they agree.
+
+    Returns the mismatches (none when the contract holds).
+    """
+    from tripflow.plans.build import write_fact
     from tripflow.plans.warehouse import FCT_TRIPS_CONTRACT, Model
+    from tripflow.session import run_folder
 
-    return q.check_schema_contract(Model(spark, source_dir).fct_trips, FCT_TRIPS_CONTRACT)
+    fact = Model(spark, source_dir).fct_trips
+    mismatches = q.check_schema_contract(fact, FCT_TRIPS_CONTRACT)
+    if not q.schema_mismatches(fact, FCT_TRIPS_CONTRACT):
+        write_fact(fact, run_folder(spark, "fct-trips"))
+    return mismatches
 
 
 def _status(n: str) -> str:
