@@ -188,6 +188,33 @@ def trip_duration_profile(fact: DataFrame) -> DataFrame:
                  F.count_if(F.col("trip_distance") == 0).alias("zero_distance")))
 
 
+def fhv_normalised_base_trips(stg_fhv: DataFrame) -> DataFrame:
+    """For-hire trips per base number trimmed and upper-cased, and pickup month.
+
+    Shows how the exact-text counts regroup once blanks and case are removed;
+    ``spellings`` counts the distinct raw texts folded into each base.
+    """
+    base = F.upper(F.trim(F.col("dispatching_base_num")))
+    return (stg_fhv.groupBy(base.alias("base_num"), month_start("pickup_datetime").alias("month"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count_distinct("dispatching_base_num").alias("spellings")))
+
+
+def zone_duration_profile(fact: DataFrame) -> DataFrame:
+    """Per pickup zone and month: trips and the implausible-duration counts.
+
+    Zones whose meters misbehave stand out by their share of negative or
+    over-a-day durations. A NULL zone is 'Unknown Zone'.
+    """
+    from tripflow.plans.warehouse import UNKNOWN_ZONE
+
+    return (fact.groupBy(F.coalesce(F.col("pickup_zone"), F.lit(UNKNOWN_ZONE)).alias("pickup_zone"),
+                         month_start("pickup_datetime").alias("month"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count_if(F.col("trip_duration_minutes") < 0).alias("negative"),
+                 F.count_if(F.col("trip_duration_minutes") > 1440).alias("over_day")))
+
+
 def fhv_monthly_base_trips(stg_fhv: DataFrame) -> DataFrame:
     """Staged for-hire trips per exact base number and pickup month."""
     return (stg_fhv.groupBy("dispatching_base_num", month_start("pickup_datetime").alias("month"))
@@ -326,6 +353,16 @@ def trip_duration_profile_job(spark: SparkSession, source_dir: str) -> DataFrame
     return trip_duration_profile(Model(spark, source_dir).trip_durations)
 
 
+def fhv_normalised_base_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For-hire trips per normalised base number and month."""
+    return fhv_normalised_base_trips(stg_fhv_trips(read_table(spark, source_dir, FHV)))
+
+
+def zone_duration_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Implausible-duration counts per pickup zone and month over the fact rows."""
+    return zone_duration_profile(Model(spark, source_dir).fct_trips)
+
+
 def fhv_monthly_base_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """For-hire trips per base number and month."""
     return fhv_monthly_base_trips(stg_fhv_trips(read_table(spark, source_dir, FHV)))
@@ -424,3 +461,18 @@ SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS month
        count(*) FILTER (WHERE trip_distance = 0)::BIGINT AS zero_distance
 FROM ({_model_sql()[1]}) GROUP BY 1, 2
 """
+
+FHV_NORMALISED_BASE_TRIPS_SQL = """
+SELECT upper(trim(dispatching_base_num)) AS base_num,
+       CAST(date_trunc('month', pickup_datetime) AS DATE) AS month,
+       count(*)::BIGINT AS trips, count(DISTINCT dispatching_base_num)::BIGINT AS spellings
+FROM fhv_tripdata WHERE dispatching_base_num IS NOT NULL GROUP BY 1, 2
+"""
+
+ZONE_DURATION_PROFILE_SQL = f"""
+SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,
+       CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, count(*)::BIGINT AS trips,
+       count(*) FILTER (WHERE trip_duration_minutes < 0)::BIGINT AS negative,
+       count(*) FILTER (WHERE trip_duration_minutes > 1440)::BIGINT AS over_day
+FROM ({_model_sql()[1]}) GROUP BY 1, 2
+"""
