@@ -41,3 +41,36 @@ def test_fact_contract_and_keys(spark, sf):
     stats = fact.agg(F.count("*").alias("n"), F.count_distinct("trip_id").alias("ids"),
                      F.count_if(F.col("trip_id").isNull()).alias("null_ids")).first()
     assert stats["n"] == stats["ids"] and stats["null_ids"] == 0
+
+
+def test_dedup_keeps_earliest_dropoff_then_smallest_total(spark):
+    # Made-up staged rows sharing one trip key, with NULL and tied dropoffs.
+    import datetime as dt
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    p = dt.datetime(2024, 1, 1, 8, 0)
+    rows = [(None, Decimal("5")), (dt.datetime(2024, 1, 1, 8, 20), Decimal("9")),
+            (dt.datetime(2024, 1, 1, 8, 10), Decimal("7")),
+            (dt.datetime(2024, 1, 1, 8, 10), Decimal("3"))]
+    base = spark.createDataFrame([(1, p, 10, d, t) for d, t in rows],
+                                 "vendor_id int, pickup_datetime timestamp_ntz, "
+                                 "pickup_location_id int, dropoff_datetime timestamp_ntz, "
+                                 "total_amount decimal(18,3)")
+    cols = [(F.col(c) if c in base.columns else F.lit(None)).cast(
+        "decimal(18,3)" if c in ("trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount",
+                                 "tolls_amount", "ehail_fee", "improvement_surcharge")
+        else ("string" if c == "store_and_fwd_flag" else
+              ("timestamp_ntz" if c.endswith("datetime") else
+               ("decimal(18,3)" if c == "total_amount" else "int")))).alias(c)
+        for c in staging.GREEN_COLUMNS]
+    unioned = warehouse.int_trips_unioned(base.select(*cols), base.select(*cols).limit(0).drop(
+        "trip_type", "ehail_fee"))
+    kept = warehouse.int_trips(unioned, spark.createDataFrame([(0, "Flex fare")],
+                                                              "payment_type int, description string"))
+    got = kept.collect()
+    assert len(got) == 1
+    assert got[0]["dropoff_datetime"] == dt.datetime(2024, 1, 1, 8, 10)
+    assert got[0]["total_amount"] == Decimal("3.000")
+    assert got[0]["payment_type"] == 0 and got[0]["payment_type_description"] == "Flex fare"

@@ -145,3 +145,17 @@ def test_view_follows_its_source(spark, scratch):
     assert v.count() == 1
     spark.createDataFrame([(2,), (-1,)], "a int").write.mode("append").parquet(f"{scratch}/t")
     assert spark.table("positive_rows_view").count() == 2
+
+
+def test_partitioned_files_are_sorted_by_cluster_column(spark, scratch, sf):
+    yellow = spark.read.parquet(f"{sf}/yellow_tripdata.parquet").withColumn(
+        "dropoff_date", F.to_date("tpep_dropoff_datetime"))
+    w.write_partitioned_clustered(yellow, scratch, "dropoff_date", ["VendorID"])
+    rows = (spark.read.parquet(scratch).select(F.col("_metadata.file_path").alias("f"), "VendorID")
+            .collect())
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["f"], []).append(r["VendorID"])
+    for vendors in by_file.values():
+        keyed = [(v is not None, v or 0) for v in vendors]
+        assert keyed == sorted(keyed)
