@@ -16,6 +16,11 @@ def bounded_rows(df: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+# Decisions already proven in this process, by lookup plan and limits. Whether
+# a lookup is broadcast never changes a result, only how the join runs.
+_PROVEN: dict[tuple, bool] = {}
+
+
 def small_side(lookup: DataFrame, limit: int = BROADCAST_MAX_ROWS,
                max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """``lookup`` with a broadcast hint if it is proven small.
@@ -23,13 +28,18 @@ def small_side(lookup: DataFrame, limit: int = BROADCAST_MAX_ROWS,
     The row count is checked by reading at most ``limit + 1`` rows, and the
     plan's size estimate must stay under ``max_bytes``. A lookup above either
     limit is returned unhinted, so Spark plans a shuffle join (or converts it
-    at run time when adaptive execution measures it small).
+    at run time when adaptive execution measures it small). A decision is
+    remembered for the same lookup plan, so repeated jobs check once.
     """
     from tripflow.session import estimated_bytes
 
-    if estimated_bytes(lookup) > max_bytes:
-        return lookup
-    return F.broadcast(lookup) if bounded_rows(lookup, limit) else lookup
+    key = (lookup._jdf.queryExecution().optimizedPlan().toString(), limit, max_bytes)
+    small = _PROVEN.get(key)
+    if small is None:
+        small = estimated_bytes(lookup) <= max_bytes and bounded_rows(lookup, limit)
+        if len(_PROVEN) < 1024:
+            _PROVEN[key] = small
+    return F.broadcast(lookup) if small else lookup
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Column | list | str,
