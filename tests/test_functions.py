@@ -69,3 +69,9 @@ def test_percent_half_up(spark):
     df = spark.createDataFrame([(2667, 10000)], "a long, b long")
     assert df.select(tf.percent_of("a", "b")).first()[0] == 26.67
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_percent_exact_halves(spark):
+    # 97 of 800 is 12.125 percent exactly; binary floating point would give 12.12.
+    df = spark.createDataFrame([(97, 800)], "a long, b long")
+    assert df.select(tf.percent_of("a", "b")).first()[0] == 12.13

@@ -145,5 +145,10 @@ def round_half_up(c: str | Column, places: int = 2) -> Column:
 
 
 def percent_of(part: str | Column, whole: str | Column, places: int = 2) -> Column:
-    """``part`` as a percentage of ``whole``, rounded half up."""
-    return F.round(col(part) * F.lit(100.0) / col(whole), places)
+    """``part`` as a percentage of ``whole``, rounded half up, as double.
+
+    The division runs in decimals, so a share that is exactly on a half (such
+    as 12.125) rounds up rather than wherever binary floating point lands.
+    """
+    ratio = col(part).cast("decimal(38,12)") * F.lit(100) / col(whole).cast("decimal(38,12)")
+    return F.round(ratio, places).cast("double")
