@@ -57,16 +57,19 @@ def top_pickup_zone(green: DataFrame, zones: DataFrame, day) -> DataFrame:
 
     Trips are summed per location first, then named by an inner join (unmatched
     and NULL locations drop out) and summed again per name, since several IDs
-    may share a zone name.
+    may share a zone name. Sums run in decimals, so the answer does not depend
+    on the order in which tasks add amounts up.
     """
+    exact = F.col("total_amount").cast("decimal(38,6)")
     per_location = (green.filter(on_day("lpep_pickup_datetime", day))
-                    .groupBy("PULocationID").agg(F.sum("total_amount").alias("total_amount")))
+                    .groupBy("PULocationID").agg(F.sum(exact).alias("total_amount")))
     named = per_location.join(
         small_side(zones.select(F.col("LocationID").cast("bigint").alias("PULocationID"),
                                 F.col("Zone").alias("zone"))),
         "PULocationID", "inner")
     per_zone = named.groupBy("zone").agg(F.sum("total_amount").alias("total_amount"))
-    return top_k(per_zone, 1, [F.col("total_amount").desc(), F.col("zone").asc_nulls_last()])
+    best = top_k(per_zone, 1, [F.col("total_amount").desc(), F.col("zone").asc_nulls_last()])
+    return best.select("zone", F.col("total_amount").cast("double").alias("total_amount"))
 
 
 def largest_tip_dropoff(green: DataFrame, zones: DataFrame, pickup_zone: str,
