@@ -1,6 +1,7 @@
 """The package imports without a Spark session and stands on its own."""
 
 import importlib
+import pathlib
 import pkgutil
 import subprocess
 import sys
@@ -13,7 +14,7 @@ def test_every_module_imports_without_a_session():
     code = "import importlib\n" + "".join(f"importlib.import_module({n!r})\n" for n in names) + \
         "import pyspark\nassert pyspark.SparkContext._active_spark_context is None\n"
     done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True,
-                          cwd=str(__import__("pathlib").Path(tripflow.__file__).parent.parent))
+                          cwd=str(pathlib.Path(tripflow.__file__).parent.parent))
     assert done.returncode == 0, done.stderr[-2000:]
     assert len(names) > 20
 
