@@ -1,0 +1 @@
+"""Filters, size-checked lookup joins, deduplication and top-k helpers."""

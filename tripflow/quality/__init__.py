@@ -1,0 +1 @@
+"""Data tests that report violation counts per check and column."""

@@ -1,0 +1 @@
+"""Write strategies for Parquet tables and the jobs built on them."""
