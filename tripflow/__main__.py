@@ -55,6 +55,8 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--topic", required=True, help="folder of message files")
     s.add_argument("--trigger", default="available",
                    help="'available' to drain and stop, or an interval such as '10 seconds'")
+    s.add_argument("--run-seconds", type=float, default=None,
+                   help="stop an interval-triggered stream after this many seconds")
     return p
 
 
@@ -97,7 +99,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
         from tripflow.streaming.topic import read_message_files
 
         out = run_pickup_window_counts(spark, read_message_files(spark, args.topic), args.target,
-                                       args.trigger)
+                                       args.trigger, args.run_seconds)
         return {"windows": out.count()}
     raise ValueError(args.command)
 
