@@ -19,3 +19,13 @@ def test_stage_window(spark, sf, scratch, capsys):
                  "--start", "2024-10-01", "--end", "2024-10-08"]) == 0
     out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert out["report_rows"] > 0
+
+
+def test_ingest_then_rerun_adds_nothing(spark, sf, scratch, capsys):
+    args = ["ingest", "--source", sf, "--target", scratch, "--first", "2024-01",
+            "--last", "2024-02", "--services", "green"]
+    assert main(args) == 0
+    first = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert main(args) == 0
+    again = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert first == {"files_landed": 2} and again == {"files_landed": 0}
