@@ -6,9 +6,12 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripflow.session import run_folder
 
+BATCH_BYTES = 32 << 20
+
 
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the session's shared checkpoint folder and read it back.
@@ -21,11 +24,40 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
+    """Number the rows; materialise the result before using the numbers more than once."""
+    return df.withColumn(name, F.monotonically_increasing_id())
+
+
 def per_batch(work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:
-    """Apply ``work`` to the parts of each Arrow batch; a part holds at most about 32 MB of text."""
+    """Apply ``work`` to the parts of each Arrow batch; a part holds at most about 32 MB."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = max(1, min(batch.num_rows, int(batch.num_rows * (32 << 20) / max(1, batch.nbytes))))
+            rows = max(1, min(batch.num_rows, int(batch.num_rows * BATCH_BYTES / max(1, batch.nbytes))))
             for start in range(0, batch.num_rows, rows):
                 yield work(batch.slice(start, rows))
     return run
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Regroup sorted batches so that no run of equal ``keys`` is split.
+
+    Holds one batch and one run at a time, so callers keep runs bounded.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        last = [batch.column(k)[batch.num_rows - 1] for k in keys]
+        cut = batch.num_rows
+        while cut and all(batch.column(k)[cut - 1] == v for k, v in zip(keys, last)):
+            cut -= 1
+        if held and cut == 0 and any(held[-1].column(k)[held[-1].num_rows - 1] != v for k, v in zip(keys, last)):
+            yield pa.Table.from_batches(held)
+            held = []
+        if cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
