@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tripflow.llm.shingles import VISIBLE, hashes_of_spans, rolling, word_spans
-from tripflow.llm.tables import per_batch
+from tripflow.llm.tables import materialise
 from tripflow.sources.tables import read_table
 
 REPEAT_WINDOW = 8
@@ -29,6 +30,8 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 #: A host whose shrunk rate of soft failures reaches this is a bad host.
 HOST_LIMIT = 0.5
+#: The prior counts as this many documents at most.
+MOST_WEIGHT = 1000.0
 
 
 def measure(text: str | None) -> tuple[int, ...]:
@@ -57,17 +60,15 @@ def measure(text: str | None) -> tuple[int, ...]:
             len(lines) - len(set(lines)), repeated, len(lines))
 
 
-def measured(docs: DataFrame, *keep: str) -> DataFrame:
-    """``keep`` columns of ``docs`` plus the measures of ``text``, one row per document."""
-    fields = docs.select(*keep).schema.simpleString()[7:-1]
+@F.arrow_udf(StructType([StructField(m, LongType()) for m in MEASURES]))
+def measures(text: pa.Array) -> pa.Array:
+    """The ``MEASURES`` of each text as a struct."""
+    rows = np.array([measure(t.as_py()) for t in text], np.int64).reshape(-1, len(MEASURES))
+    return pa.StructArray.from_arrays([pa.array(c) for c in rows.T], MEASURES)
 
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = np.array([measure(t.as_py()) for t in batch.column("text")], np.int64).reshape(-1, len(MEASURES))
-        return pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + [pa.array(c) for c in rows.T],
-                                          names=[*keep, *MEASURES])
 
-    columns = list(dict.fromkeys([*keep, "text"]))
-    return docs.select(*columns).mapInArrow(per_batch(work), ", ".join([fields] * bool(keep) + [f"{m} long" for m in MEASURES]))
+def host_of(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def base_failed() -> Column:
@@ -75,6 +76,11 @@ def base_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
+def failed() -> Column:
+    """Fails any rule, hard or soft."""
+    return base_failed() | (soft_failures() > 0)
+
+
 def soft_failures() -> Column:
     """Number of soft rules that a measured document fails."""
     words = F.greatest("n_words", F.lit(1))
@@ -93,21 +99,15 @@ def host_verdicts(judged: DataFrame) -> DataFrame:
     weight come from the mean and spread of the hosts' own rates (method of
     moments), so a host with few documents is judged mostly by the corpus.
     """
-    hosts = judged.groupBy("host").agg(F.count("*").alias("host_docs"),
-                                       F.sum(F.col("failed").cast("long")).alias("host_failures"))
+    hosts = materialise(judged.groupBy("host").agg(
+        F.count("*").alias("host_docs"), F.sum(F.col("failed").cast("long")).alias("host_failures")), "hosts")
     rate = F.col("host_failures") / F.col("host_docs")
-    prior = hosts.agg(
-        (F.sum("host_failures") / F.sum("host_docs")).alias("mean"),
-        F.var_pop(rate).alias("spread"), F.avg(1 / F.col("host_docs")).alias("share"))
-    # Spread between hosts beyond the noise of counting; the weight stays within 1 and 1,000 documents.
-    noise = F.col("mean") * (1 - F.col("mean"))
-    true = F.col("spread") - noise * F.col("share")
-    weight = F.when(true > 0, F.greatest(F.lit(1.0), F.least(F.lit(1000.0), noise / true - 1))).otherwise(1000.0)
-    prior = prior.select(F.coalesce("mean", F.lit(0.0)).alias("mean"), F.coalesce(weight, F.lit(1000.0)).alias("weight"))
-    # One row of prior beside each host.
-    return hosts.join(F.broadcast(prior)).select(
-        "host", "host_docs", "host_failures",
-        ((F.col("host_failures") + F.col("mean") * F.col("weight")) / (F.col("host_docs") + F.col("weight"))).alias("host_rate"))
+    mean, spread, share = hosts.agg(
+        F.sum("host_failures") / F.sum("host_docs"), F.var_pop(rate), F.avg(1 / F.col("host_docs"))).first()
+    noise = (mean or 0.0) * (1 - (mean or 0.0))
+    between = (spread or 0.0) - noise * (share or 0.0)  # spread of the hosts beyond the noise of counting
+    weight = min(MOST_WEIGHT, max(1.0, noise / between - 1)) if between > 0 else MOST_WEIGHT
+    return hosts.withColumn("host_rate", (F.col("host_failures") + (mean or 0.0) * weight) / (F.col("host_docs") + weight))
 
 
 def verdict() -> Column:
@@ -119,25 +119,24 @@ def verdict() -> Column:
 def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """Measures, ``base_failed``, host rate and ``kept`` of every document.
 
-    Repeated rows are judged each on its own; documents without a host share
-    one unnamed host; an empty table gives an empty result. Columns beside
-    ``doc_id``, ``text`` and the host column are ignored.
+    Repeated rows are judged each on its own; a missing text has no words and
+    fails; documents without a host share one unnamed host; an empty table
+    gives an empty result. Columns beside ``doc_id``, ``text`` and the host
+    column are ignored.
     """
-    rows = measured(docs.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")), "doc_id", "host")
-    failed = base_failed() | (soft_failures() > 0)
-    hosts = host_verdicts(rows.select("host", failed.alias("failed")))
-    return rows.join(hosts, "host", "left").select(
+    rows = materialise(docs.select("doc_id", host_of(host).alias("host"), measures("text").alias("m"))
+                       .select("doc_id", "host", "m.*"), "measures")
+    hosts = host_verdicts(rows.select("host", failed().alias("failed")))
+    return rows.join(hosts, "host").select(
         "doc_id", *MEASURES[:5], base_failed().alias("base_failed"), verdict().alias("kept"),
         "host", "host_docs", "host_rate")
 
 
 def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their own columns."""
-    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col("text"),
-                        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
-    failed = base_failed() | (soft_failures() > 0)
-    hosts = host_verdicts(measured(whole, "host").select("host", failed.alias("failed")))
-    return measured(whole, "row", "host").join(hosts, "host", "left").filter(verdict()).select("row.*")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), host_of(host).alias("host"), measures("text").alias("m"))
+    hosts = host_verdicts(rows.select("host", "m.*").select("host", failed().alias("failed")))
+    return rows.select("row", "host", "m.*").join(hosts, "host").filter(verdict()).select("row.*")
 
 
 def host_quality_job(spark: SparkSession, folder: str) -> DataFrame:
