@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
@@ -31,11 +31,11 @@ RADIUS = 15
 BLOCKS = 4
 #: Items whose lengths differ by less than this factor share their windows.
 LENGTH_STEP = 1.15
-#: Longer items are looked for in parts of this many shingles.
-LONGEST_WINDOW = 1024
+#: Longer items are looked for in parts of this many shingles, which 8-bit sums can count.
+LONGEST_WINDOW = 240
 #: Characters of benchmark text held by a task at a time.
 BENCHMARK_CHARS = 8 << 20
-SHINGLES_AT_ONCE = 1 << 15
+SHINGLES_AT_ONCE = 1 << 14
 
 #: All 16-bit numbers with at most RADIUS // BLOCKS bits set.
 NEAR = np.flatnonzero(np.bitwise_count(np.arange(1 << 16, dtype=np.uint16)) <= RADIUS // BLOCKS).astype(np.uint16)
@@ -61,10 +61,11 @@ class WindowClass:
     """Items of about one length."""
 
     def __init__(self, length: int):
-        self.length, self.step = length, max(1, length // 16)
+        self.length, self.step = length, max(1, round(length / 14))
         self.items: list[tuple[object, np.ndarray]] = []
 
     def close(self) -> None:
+        self.sorted = [np.sort(shingles) for _, shingles in self.items]
         self.prints = np.array([fingerprint(shingles) for _, shingles in self.items], np.uint64)
         self.near = np.zeros((BLOCKS, 1 << 16), bool)
         for block, values in enumerate(self.prints.view(np.uint16).reshape(-1, BLOCKS).T):
@@ -118,8 +119,8 @@ class BenchmarkBlock:
             longest = max(c.length for c in classes)
             for start in range(0, len(text), SHINGLES_AT_ONCE):
                 part = text[start:start + SHINGLES_AT_ONCE + longest]
-                votes = np.zeros((len(part) + 1, 64), np.uint16)  # differences stay right when sums wrap around
-                np.cumsum(bits(part), axis=0, dtype=np.uint16, out=votes[1:])
+                votes = np.zeros((len(part) + 1, 64), np.uint8)  # differences stay right when sums wrap around
+                np.cumsum(bits(part), axis=0, dtype=np.uint8, out=votes[1:])
                 for own in classes:
                     for at, k in own.candidates(votes):
                         self._verify(own, start + at, k, text, ends, found)
@@ -132,8 +133,10 @@ class BenchmarkBlock:
         margin = own.step + abs(own.length - len(shingles))
         low = max(first, at - margin)
         near = text[low:min(last, at + own.length + margin)]
-        hits = np.r_[0, np.cumsum(np.isin(near, shingles))]
-        if hits[-1] < self.threshold * len(shingles) / 2:
+        order = own.sorted[k]
+        hits = np.zeros(len(near) + 1, np.int64)
+        np.cumsum(order[np.searchsorted(order[:-1], near)] == near, out=hits[1:])
+        if hits[-1] == 0:
             return
         width = min(len(shingles), len(near))
         best = int(np.argmax(hits[width:] - hits[:len(hits) - width]))
@@ -189,19 +192,15 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: float =
         part = docs.select("doc_id", F.inline(find("text")))
         found = part if found is None else found.union(part)
     if found is None:
-        return docs.join(benchmark.select("item_id").limit(0)).select(
-            "doc_id", "item_id", F.lit(0.0).alias("similarity"), F.lit(0).cast("long").alias("first_word"))
+        return docs.select("doc_id", F.lit(None).cast(benchmark.schema["item_id"].dataType).alias("item_id"),
+                           F.lit(0.0).alias("similarity"), F.lit(0).cast("long").alias("first_word")).limit(0)
     return found
 
 
-def clean_of(find, text: Column | str) -> Column:
-    return F.size(find(text)) == 0
-
-
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, all columns unchanged."""
     for find in passage_finders(benchmark, threshold):
-        docs = docs.filter(clean_of(find, "text"))
+        docs = docs.filter(F.size(find("text")) == 0)
     return docs
 
 
