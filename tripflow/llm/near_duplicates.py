@@ -21,10 +21,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tripflow.llm.groups import connected_groups
 from tripflow.llm.shingles import MinHasher, shingle_set
-from tripflow.llm.tables import materialise, per_batch, whole_groups, with_row_id
+from tripflow.llm.tables import broadcast_if_small, materialise, per_batch, whole_groups, with_row_id
 from tripflow.sources.tables import read_table
 
 THRESHOLD = 0.8
@@ -53,7 +54,7 @@ def least_matches(threshold: float, tolerance: float = TOLERANCE) -> list[int]:
 
 
 def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Digest, signature and shingle set of each text; nulls where a text has no shingle."""
+    """Digest, signature and shingle set in place of each text; nulls where a text has no shingle."""
     hasher = _hasher()
     rows = []
     for text in batch.column("text"):
@@ -61,9 +62,9 @@ def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows.append((xxhash.xxh3_128_digest(shingles.tobytes()), hasher.signature(shingles).astype(np.uint16).tobytes(),
                      shingles.tobytes()) if len(shingles) else (None, None, None))
     columns = list(zip(*rows)) or [(), (), ()]
-    return pa.RecordBatch.from_arrays(
-        [batch.column("row_id"), *(pa.array(c, pa.binary()) for c in columns)],
-        names=["row_id", "digest", "signature", "shingles"])
+    others = batch.drop_columns(["text"])
+    return pa.RecordBatch.from_arrays([*others.columns, *(pa.array(c, pa.binary()) for c in columns)],
+                                      names=[*others.schema.names, "digest", "signature", "shingles"])
 
 
 _hashers: list[MinHasher] = []
@@ -197,7 +198,7 @@ def gathered(members: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``row_id``, ``class_id`` and ``n_links`` for each row of ``docs`` (``row_id``, ``text``).
+    """``docs`` with ``class_id`` and ``n_links`` in place of ``text``; needs a unique ``row_id``.
 
     ``n_links`` counts the other rows whose shingle sets have at least
     ``threshold`` in common with the row's own, copies included. Rows connected
@@ -206,8 +207,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     have no links and stand alone. An empty table gives an empty result.
     """
     least = least_matches(threshold)
-    signed = materialise(docs.select("row_id", "text").mapInArrow(
-        per_batch(sign), "row_id long, digest binary, signature binary, shingles binary"), "signatures")
+    own = docs.drop("text")
+    signed = materialise(docs.mapInArrow(per_batch(sign), StructType(
+        own.schema.fields + [StructField(c, BinaryType()) for c in ("digest", "signature", "shingles")])), "signatures")
     classes = materialise(signed.filter("digest is not null").groupBy("digest").agg(
         F.min("row_id").alias("class_row"), F.count("*").alias("copies"), F.first("signature").alias("signature")), "classes")
     banded = classes.select("class_row", "signature").mapInArrow(per_batch(bands), "bucket long, band int, class_row long")
@@ -233,8 +235,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
              .join(groups.withColumnRenamed("node", "class_row"), "class_row", "left")
              .select("digest", F.coalesce("group_id", "class_row").alias("class_id"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    return signed.select("row_id", "digest").join(found, "digest", "left").select(
-        "row_id", F.coalesce("class_id", "row_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return signed.select(*own.columns, "digest").join(found, "digest", "left").select(
+        *own.columns, F.coalesce("class_id", "row_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -243,16 +245,15 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     See ``near_duplicate_classes``. Repeated rows are documents of their own;
     columns other than ``doc_id`` and ``text`` are ignored.
     """
-    rows = materialise(with_row_id(docs.select("doc_id", "text")), "numbered")
-    return rows.select("row_id", "doc_id").join(near_duplicate_classes(rows, threshold), "row_id").drop("row_id")
+    return near_duplicate_classes(with_row_id(docs.select("doc_id", "text")), threshold).drop("row_id")
 
 
 def keep_one_per_class(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with one row of each near-duplicate class, all columns unchanged."""
     rows = materialise(with_row_id(docs.select(F.struct(*docs.columns).alias("row"))), "numbered")
     classes = near_duplicate_classes(rows.select("row_id", "row.text"), threshold)
-    dropped = classes.filter("row_id != class_id").select("row_id")
-    return rows.join(dropped, "row_id", "left_anti").select("row.*")
+    dropped = materialise(classes.filter("row_id != class_id").select("row_id"), "duplicates")
+    return rows.join(broadcast_if_small(dropped), "row_id", "left_anti").select("row.*")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.tables import materialise, with_row_id
+from tripflow.llm.tables import broadcast_if_small, materialise, with_row_id
 from tripflow.sources.tables import read_table
 
 SCOPE = 200
@@ -143,7 +143,7 @@ def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
             done["out"], F.substring(text, (done["end"] + 1).cast("int"), (s["start"] - done["end"]).cast("int")), F.lit(mask)))
         .otherwise(done["out"]).alias("out")))
     masked = F.concat(kept["out"], F.substring(text, (kept["end"] + 1).cast("int"), F.length(text)))
-    return rows.join(found, "row_id", "left").select(
+    return rows.join(broadcast_if_small(found), "row_id", "left").select(
         *(F.when(F.col("secrets").isNull(), text).otherwise(masked).alias(c) if c == "text" else F.col("row")[c].alias(c)
           for c in docs.columns))
 

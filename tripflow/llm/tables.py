@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.session import run_folder
+from tripflow.session import estimated_bytes, run_folder
 
 BATCH_BYTES = 32 << 20
+BROADCAST_BYTES = 8 << 20
 
 
 def materialise(df: DataFrame, name: str) -> DataFrame:
@@ -24,6 +25,14 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table``, read from files, with a broadcast hint if those hold at most ``BROADCAST_BYTES``.
+
+    Joined with whole texts, a small table then spares their shuffle.
+    """
+    return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_BYTES else table
+
+
 def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
     """Number the rows; materialise the result before using the numbers more than once."""
     return df.withColumn(name, F.monotonically_increasing_id())
