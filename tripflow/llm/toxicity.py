@@ -31,11 +31,13 @@ def fit(texts: list[str | None], labels: list[int], seed: int = 0) -> tuple[np.n
     vector folds into one number.
     """
     rng = np.random.default_rng(seed)
+    if not texts:
+        return np.zeros(BUCKETS), 0.0
     bags, truth = Bags(texts), np.array(labels, np.int64)
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     softmax, bias = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32), np.log(np.bincount(truth, minlength=2) + 1.0)
     speed = np.full(BUCKETS, 1e-8, np.float32), np.full(softmax.shape, 1e-8, np.float32), np.full(2, 1e-8)
-    for _ in range(EPOCHS if len(truth) else 0):
+    for _ in range(EPOCHS):
         order = rng.permutation(len(truth))
         for k in range(0, len(order), BATCH):
             rows = order[k:k + BATCH]
