@@ -67,6 +67,10 @@ def measures(text: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c) for c in rows.T], MEASURES)
 
 
+#: Spark may repeat a deterministic function for every field that a filter reads; this one runs once for each text.
+measures = measures.asNondeterministic()
+
+
 def host_of(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripflow.session import estimated_bytes, run_folder
 
 BATCH_BYTES = 32 << 20
+GROUP_BYTES = 8 << 20
 BROADCAST_BYTES = 8 << 20
 
 
@@ -38,25 +39,29 @@ def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def slices(batches: Iterator[pa.RecordBatch], most_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts of at most about ``most_bytes``."""
+    for batch in batches:
+        rows = max(1, min(batch.num_rows, int(batch.num_rows * most_bytes / max(1, batch.nbytes))))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def per_batch(work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:
     """Apply ``work`` to the parts of each Arrow batch; a part holds at most about 32 MB."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = max(1, min(batch.num_rows, int(batch.num_rows * BATCH_BYTES / max(1, batch.nbytes))))
-            for start in range(0, batch.num_rows, rows):
-                yield work(batch.slice(start, rows))
+        for batch in slices(batches):
+            yield work(batch)
     return run
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Regroup sorted batches so that no run of equal ``keys`` is split.
 
-    Holds one batch and one run at a time, so callers keep runs bounded.
+    Holds a few megabytes and one run at a time, so callers keep runs bounded.
     """
     held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
+    for batch in slices(batches, GROUP_BYTES):
         last = [batch.column(k)[batch.num_rows - 1] for k in keys]
         cut = batch.num_rows
         while cut and all(batch.column(k)[cut - 1] == v for k, v in zip(keys, last)):
