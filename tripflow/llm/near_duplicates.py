@@ -25,7 +25,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tripflow.llm.groups import connected_groups
 from tripflow.llm.shingles import MinHasher, shingle_set
-from tripflow.llm.tables import broadcast_if_small, materialise, per_batch, whole_groups, with_row_id
+from tripflow.llm.tables import broadcast_if_small, materialise, per_batch, temporary_tables, whole_groups, with_row_id
 from tripflow.sources.tables import read_table
 
 THRESHOLD = 0.8
@@ -251,8 +251,9 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 def keep_one_per_class(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with one row of each near-duplicate class, all columns unchanged."""
     rows = materialise(with_row_id(docs.select(F.struct(*docs.columns).alias("row"))), "numbered")
-    classes = near_duplicate_classes(rows.select("row_id", "row.text"), threshold)
-    dropped = materialise(classes.filter("row_id != class_id").select("row_id"), "duplicates")
+    with temporary_tables(docs.sparkSession):
+        classes = near_duplicate_classes(rows.select("row_id", "row.text"), threshold)
+        dropped = materialise(classes.filter("row_id != class_id").select("row_id"), "duplicates", keep=True)
     return rows.join(broadcast_if_small(dropped), "row_id", "left_anti").select("row.*")
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.tables import broadcast_if_small, materialise, with_row_id
+from tripflow.llm.tables import broadcast_if_small, materialise
 from tripflow.sources.tables import read_table
 
 SCOPE = 200
@@ -61,15 +61,21 @@ def _matches(part: Part, order: int) -> Column:
         F.lit(order).alias("kind"), F.length(x["gap"]).alias("gap"), F.length(x["all"]).alias("size"), F.length(x["value"]).alias("value")))
 
 
-def located_parts(rows: DataFrame) -> DataFrame:
-    """``row_id``, ``kind`` (position in ``PARTS``), ``start`` and ``end`` of every part in ``text``."""
+def text_id() -> Column:
+    """Equal for equal texts only, so that copies are judged once and no text is stored again."""
+    return F.sha2(F.col("text").cast("binary"), 256).alias("text_id")
+
+
+def located_parts(docs: DataFrame) -> DataFrame:
+    """``text_id``, ``kind`` (position in ``PARTS``), ``start`` and ``end`` of every part in ``text``."""
     found = F.when(F.col("text").rlike(ANY_PART), F.concat(*(_matches(part, k) for k, part in enumerate(PARTS))))
-    parts = rows.select("row_id", F.posexplode(found).alias("at", "m")).select("row_id", "at", "m.*").filter("size is not null")
-    running = Window.partitionBy("row_id", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = (docs.select(text_id(), F.posexplode(found).alias("at", "m")).select("text_id", "at", "m.*")
+             .filter("size is not null").distinct())
+    running = Window.partitionBy("text_id", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(F.col("gap") + F.col("size")).over(running)
     least = F.element_at(F.array(*(F.lit(p.least) for p in PARTS)), F.col("kind") + 1)
     return (parts.withColumn("end", end).filter(F.col("value") >= least)
-            .select("row_id", "kind", (F.col("end") - F.col("size")).alias("start"), "end"))
+            .select("text_id", "kind", (F.col("end") - F.col("size")).alias("start"), "end"))
 
 
 def confirmed_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
@@ -82,16 +88,16 @@ def confirmed_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     role = F.element_at(F.array(*(F.lit(p.role) for p in PARTS)), F.col("kind") + 1)
     weak = F.element_at(F.array(*(F.lit(p.weak) for p in PARTS)), F.col("kind") + 1)
     parts = parts.withColumns({"role": role, "weak": weak, "cell": F.floor(F.col("start") / scope)})
-    near = (parts.groupBy("row_id", "cell", F.col("role").alias("other")).agg(F.min("start").alias("low"), F.max("start").alias("high"))
+    near = (parts.groupBy("text_id", "cell", F.col("role").alias("other")).agg(F.min("start").alias("low"), F.max("start").alias("high"))
             .withColumn("cell", F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1))))
-    linked = (parts.filter("weak").join(near, ["row_id", "cell"])
+    linked = (parts.filter("weak").join(near, ["text_id", "cell"])
               .filter((F.col("high") >= F.col("start") - scope) & (F.col("low") <= F.col("start") + scope))
-              .groupBy("row_id", "kind", "start", "end", "role").agg(F.collect_set("other").alias("around")))
+              .groupBy("text_id", "kind", "start", "end", "role").agg(F.collect_set("other").alias("around")))
     complete = F.lit(False)
     for own, choices in NEEDS.items():
         for roles in choices:
             complete |= (F.col("role") == own) & (F.size(F.array_intersect("around", F.array(*map(F.lit, roles)))) == len(roles))
-    columns = ["row_id", "kind", "start", "end"]
+    columns = ["text_id", "kind", "start", "end"]
     return parts.filter("not weak").select(*columns).union(linked.filter(complete).select(*columns))
 
 
@@ -102,15 +108,14 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     list, as has a text without secrets. Repeated rows are scanned each on its
     own; columns other than ``doc_id`` and ``text`` are ignored.
     """
-    rows = materialise(with_row_id(docs.select("doc_id", "text")), "numbered")
-    return rows.select("row_id", "doc_id").join(_gathered(rows), "row_id", "left").select(
+    return docs.select("doc_id", text_id()).join(_gathered(docs), "text_id", "left").select(
         "doc_id", F.coalesce("secrets", F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>")).alias("secrets"))
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
-    """Sorted ``secrets`` of each row that has any."""
-    parts = confirmed_parts(materialise(located_parts(rows), "parts"))
-    return parts.groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("secrets"))
+def _gathered(docs: DataFrame) -> DataFrame:
+    """Sorted ``secrets`` of each text that has any."""
+    parts = confirmed_parts(materialise(located_parts(docs), "parts"))
+    return parts.groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("secrets"))
 
 
 def secret_digest(docs: DataFrame) -> DataFrame:
@@ -133,8 +138,8 @@ def secret_digest(docs: DataFrame) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
     """``docs`` with each stretch of secrets in ``text`` replaced by ``mask``; other columns stay."""
-    rows = materialise(with_row_id(docs.select(F.struct(*docs.columns).alias("row"))), "numbered")
-    found = materialise(_gathered(rows.select("row_id", "row.text")), "secrets")
+    found = materialise(_gathered(docs), "secrets")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), text_id())
     text = F.col("row.text")
     # What lies between the furthest end so far and the next start is kept.
     kept = F.aggregate("secrets", F.struct(F.lit(0).cast("long").alias("end"), F.lit("").alias("out")), lambda done, s: F.struct(
@@ -143,7 +148,7 @@ def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
             done["out"], F.substring(text, (done["end"] + 1).cast("int"), (s["start"] - done["end"]).cast("int")), F.lit(mask)))
         .otherwise(done["out"]).alias("out")))
     masked = F.concat(kept["out"], F.substring(text, (kept["end"] + 1).cast("int"), F.length(text)))
-    return rows.join(broadcast_if_small(found), "row_id", "left").select(
+    return rows.join(broadcast_if_small(found), "text_id", "left").select(
         *(F.when(F.col("secrets").isNull(), text).otherwise(masked).alias(c) if c == "text" else F.col("row")[c].alias(c)
           for c in docs.columns))
 

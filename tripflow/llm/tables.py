@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.session import estimated_bytes, run_folder
@@ -15,17 +17,38 @@ GROUP_BYTES = 8 << 20
 BROADCAST_BYTES = 8 << 20
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+def materialise(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once to the session's shared checkpoint folder and read it back.
 
     Later reads take only the columns they need, and a lost executor costs a
-    re-read of files that every machine can reach.
+    re-read of files that every machine can reach. Within ``temporary_tables``
+    the files go at the end of the block, unless ``keep`` is set.
     """
     path = run_folder(df.sparkSession, name)
+    made = _temporary.get()
+    if made is not None and not keep:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``materialise`` writes in this block; nothing may read it afterwards."""
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """``table``, read from files, with a broadcast hint if those hold at most ``BROADCAST_BYTES``.
 
