@@ -20,7 +20,7 @@ from tripflow.operators.topk import top_k
 from tripflow.quality.checks import column_checks, enforce, union_all
 from tripflow.session import prepare, run_folder
 from tripflow.sources.tables import PAYMENTS, RAW_TRIPS, read_table
-from tripflow.writers.strategies import (read_at, table_exists, write_append,
+from tripflow.writers.strategies import (read_at, table_exists, window_days, write_append,
                                          write_time_interval)
 
 DEFAULT_SERVICES = ("green", "yellow")
@@ -172,10 +172,11 @@ def stage_and_report_window(spark: SparkSession, source_dir: str, lake: str, sta
                         for s in services])
     clean = stg_clean_trips(shaped, read_table(spark, source_dir, PAYMENTS), start, end)
     write_time_interval(clean, f"{lake}/staging_trips", "pickup_datetime", start, end,
-                        date_column="pickup_date")
+                        date_column="pickup_date", only=F.col("service_type").isin(services))
 
-    staged = read_at(spark, f"{lake}/staging_trips").filter(
-        in_window("pickup_datetime", start, end))
+    # A day's report covers the whole day and all services, whatever part of them this run staged.
+    days = window_days(start, end)
+    staged = read_at(spark, f"{lake}/staging_trips").filter(F.col("pickup_date").isin(days))
     report = daily_trips_report(staged.select(*CLEAN_COLUMNS))
     write_time_interval(report, f"{lake}/trips_report", "trip_date", start, end,
                         date_column="trip_date", grain="date")
@@ -186,12 +187,12 @@ def stage_and_report_window(spark: SparkSession, source_dir: str, lake: str, sta
                                         "pickup_location_id", "dropoff_location_id",
                                         "fare_amount", "service_type"],
                       non_negative=["fare_amount", "total_amount"], label="staging_trips"),
-        column_checks(written.filter(in_window("trip_date", start, end)),
+        column_checks(written.filter(F.col("trip_date").isin(days)),
                       not_null=["trip_date", "service_type", "trip_count"],
                       non_negative=["total_fare", "total_amount"], positive=["trip_count"],
                       label="trips_report"),
     ]))
-    return written.filter(in_window("trip_date", start, end))
+    return written.filter(F.col("trip_date").isin(days))
 
 
 def stage_and_report_window_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,20 +215,20 @@ def backfill_trip_months(spark: SparkSession, source_dir: str, lake: str,
                          services=DEFAULT_SERVICES) -> DataFrame:
     """Run the windowed job once per month of the range, in order.
 
-    Each finished month is recorded in ``lake/_backfill_done``; a restarted
-    backfill skips the months recorded there and resumes at the first
-    unfinished one. Returns the report rows of the whole range.
+    Each finished month is recorded with its service in ``lake/_backfill_done``;
+    a restarted backfill loads only the services and months not recorded there. Returns the report rows of the whole range.
     """
     done_path = f"{lake}/_backfill_done"
     done = set()
     if table_exists(spark, done_path):
-        done = {(r["year"], r["month"]) for r in read_at(spark, done_path).collect()}
+        done = {(r["year"], r["month"], r["service"]) for r in read_at(spark, done_path).collect()}
     for y, m in months_between(first, last):
-        if (y, m) in done:
+        missing = [s for s in services if (y, m, s) not in done]
+        if not missing:
             continue
         start, end = month_bounds(y, m)
-        stage_and_report_window(spark, source_dir, lake, start, end, services)
-        write_append(spark.createDataFrame([(y, m)], "year int, month int"), done_path)
+        stage_and_report_window(spark, source_dir, lake, start, end, missing)
+        write_append(spark.createDataFrame([(y, m, s) for s in missing], "year int, month int, service string"), done_path)
     start, _ = month_bounds(*first)
     _, end = month_bounds(*last)
     return (read_at(spark, f"{lake}/trips_report").select(*REPORT_COLUMNS)

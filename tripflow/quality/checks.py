@@ -153,21 +153,22 @@ def check_source_freshness(df: DataFrame, ts_column: str, as_of, table_name: str
 def schema_mismatches(df: DataFrame, contract: list[tuple[str, str]]) -> list[tuple]:
     """Differences between a frame's schema and a declared column list.
 
-    One entry per declared column that is missing, has another type or sits at
-    another position, and one per undeclared column, as
+    One entry per declared column that is missing, has another type or stands in
+    another order among the columns present in both, and one per undeclared column, as
     ``(column, expected_type, actual_type)``.
     """
     from pyspark.sql.types import _parse_datatype_string
 
     actual = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-    actual_pos = {n: i for i, (n, _) in enumerate(actual)}
     actual_type = dict(actual)
     declared = {n for n, _ in contract}
+    place = {n: i for i, n in enumerate(n for n, _ in actual if n in declared)}
+    order = {n: i for i, n in enumerate(n for n, _ in contract if n in actual_type)}
     out = []
-    for i, (name, typ) in enumerate(contract):
+    for name, typ in contract:
         want = _parse_datatype_string(typ).simpleString()
         have = actual_type.get(name)
-        if have is None or have != want or actual_pos[name] != i:
+        if have is None or have != want or place[name] != order[name]:
             out.append((name, want, have))
     for name, typ in actual:
         if name not in declared:

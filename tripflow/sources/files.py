@@ -147,7 +147,7 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
 
 
 # Object paths in the landing area: lake/raw/{service}/{YYYY-MM}/{name}.
-LANDED_PATTERN = r"^(?:.*/)?raw/([^/]+)/(\d{4})-(\d{2})/([^/]+)$"
+LANDED_PATTERN = r"^(?:.*/)?lake/raw/([^/]+)/(\d{4})-(\d{2})/(?:.*/)?([^/]+)$"
 
 
 def parse_landed(listing: DataFrame) -> DataFrame:
@@ -221,12 +221,12 @@ FROM yellow_tripdata
 SEED_LOOKUP_SQL = "SELECT CAST(payment_type AS INTEGER) AS payment_type, description FROM payment_types"
 
 FILE_SIZE_STATS_SQL = r"""
-SELECT regexp_extract(path, '^(?:.*/)?raw/([^/]+)/(\d{4})-(\d{2})/([^/]+)$', 1) AS service,
+SELECT regexp_extract(path, '^(?:.*/)?lake/raw/([^/]+)/(\d{4})-(\d{2})/(?:.*/)?([^/]+)$', 1) AS service,
        count(*)::BIGINT AS files, sum(length)::BIGINT AS total_bytes,
        sum(length)::DOUBLE / count(*) AS mean_bytes
 FROM landed_files
-WHERE regexp_extract(path, '^(?:.*/)?raw/([^/]+)/(\d{4})-(\d{2})/([^/]+)$', 4) LIKE '%.parquet'
-  AND regexp_extract(path, '^(?:.*/)?raw/([^/]+)/(\d{4})-(\d{2})/([^/]+)$', 1) <> ''
+WHERE regexp_extract(path, '^(?:.*/)?lake/raw/([^/]+)/(\d{4})-(\d{2})/(?:.*/)?([^/]+)$', 4) LIKE '%.parquet'
+  AND regexp_extract(path, '^(?:.*/)?lake/raw/([^/]+)/(\d{4})-(\d{2})/(?:.*/)?([^/]+)$', 1) <> ''
 GROUP BY 1
 """
 

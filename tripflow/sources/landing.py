@@ -180,7 +180,7 @@ def land_files(plan: DataFrame, attempts: int = 3, wait_seconds: float = 5.0,
                             break
                         error = "size mismatch after copy"
                     except Exception as exc:
-                        error = f"{type(exc).__name__}: {exc}"[:500]
+                        error = f"{type(exc).__name__}: {exc}"
                     if tries < attempts:
                         time.sleep(wait_seconds)
                 out.append((source, target, status, tries, size if status == "landed" else 0, error))
@@ -201,12 +201,12 @@ FROM (VALUES ('green'), ('yellow'), ('fhv')) s(service),
 """
 
 _LANDED_SQL = r"""
-SELECT regexp_extract(path, '^(?:.*/)?raw/([^/]+)/(\d{4})-(\d{2})/([^/]+)$', 1) AS service,
-       CAST(regexp_extract(path, '^(?:.*/)?raw/([^/]+)/(\d{4})-(\d{2})/([^/]+)$', 2) AS INTEGER) AS year,
-       CAST(regexp_extract(path, '^(?:.*/)?raw/([^/]+)/(\d{4})-(\d{2})/([^/]+)$', 3) AS INTEGER) AS month,
+SELECT regexp_extract(path, '^(?:.*/)?lake/raw/([^/]+)/(\d{4})-(\d{2})/(?:.*/)?([^/]+)$', 1) AS service,
+       CAST(regexp_extract(path, '^(?:.*/)?lake/raw/([^/]+)/(\d{4})-(\d{2})/(?:.*/)?([^/]+)$', 2) AS INTEGER) AS year,
+       CAST(regexp_extract(path, '^(?:.*/)?lake/raw/([^/]+)/(\d{4})-(\d{2})/(?:.*/)?([^/]+)$', 3) AS INTEGER) AS month,
        length
 FROM landed_files
-WHERE regexp_extract(path, '^(?:.*/)?raw/([^/]+)/(\d{4})-(\d{2})/([^/]+)$', 4) LIKE '%.parquet'
+WHERE regexp_extract(path, '^(?:.*/)?lake/raw/([^/]+)/(\d{4})-(\d{2})/(?:.*/)?([^/]+)$', 4) LIKE '%.parquet'
 """
 
 SKIP_LOADED_PERIODS_SQL = f"""

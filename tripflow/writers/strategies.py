@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -155,14 +155,16 @@ def clear_partitions(spark: SparkSession, path: str, schema, column: str, values
 
 
 def write_time_interval(batch: DataFrame, path: str, ts_column: str, start, end,
-                        date_column: str = "pickup_date", grain: str = "timestamp") -> None:
+                        date_column: str = "pickup_date", grain: str = "timestamp",
+                        only: Column | None = None) -> None:
     """Replace exactly the rows whose ``ts_column`` falls in ``[start, end)``.
 
     The table is partitioned by the calendar day of ``ts_column``. Only the
     days overlapping the window are rewritten: each keeps its rows outside the
     window and takes the batch's rows inside it; batch rows outside the window
     are discarded. A day left with no rows is emptied. With ``grain='date'``
-    the window is widened to whole days.
+    the window is widened to whole days. ``only`` limits the replaced rows
+    further, for a batch that covers a part of them, such as some services.
     """
     spark = batch.sparkSession
     if grain == "date":
@@ -177,7 +179,7 @@ def write_time_interval(batch: DataFrame, path: str, ts_column: str, start, end,
         return
     target = read_at(spark, path)
     fresh = conform_to(fresh, target.schema)
-    kept = target.filter(F.col(date_column).isin(days) & ~inside)
+    kept = target.filter(F.col(date_column).isin(days) & ~(inside if only is None else inside & only))
     content = cut_lineage(kept.unionByName(fresh))
     filled = {r[0] for r in content.select(date_column).distinct().collect()}
     clear_partitions(spark, path, target.schema, date_column,
