@@ -1,6 +1,7 @@
 """Physical plans: filters reach the scan, lookups are broadcast, no Python in the model path."""
 
 import datetime as dt
+import re
 
 from tripflow.plans import analytics as A
 from tripflow.plans.warehouse import Model
@@ -52,22 +53,24 @@ def test_day_filter_prunes_partitions(spark, sf, scratch):
     assert "PartitionFilters: [isnotnull(dropoff_date" in plan(q)
 
 
-def test_lookup_broadcast_only_when_proven_small(spark):
-    from tripflow.operators.joins import small_side
+def test_building_the_fact_plan_starts_no_job(spark, sf):
+    from tripflow.plans.warehouse import dim_zones, fct_trips, int_trips, int_trips_unioned
+    from tripflow.plans.staging import stg_green_trips, stg_yellow_trips
 
-    big = spark.range(0, 1000)
-    small = spark.range(0, 10)
-    facts = spark.range(0, 100000)
-
-    def joined(side):
-        return plan(facts.join(side, "id"))
-
-    assert "BroadcastHashJoin" in joined(small_side(small, limit=100))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    green, yellow, payments, zones = [spark.read.parquet(f"{sf}/{t}.parquet") for t in
+                                      ("green_tripdata", "yellow_tripdata", "payment_types", "taxi_zones")]
+    sc = spark.sparkContext
+    sc.setJobGroup("building", "plans only")
     try:
-        assert "BroadcastHashJoin" not in joined(small_side(big, limit=100))
-        assert "BroadcastHashJoin" not in joined(small_side(small, limit=100, max_bytes=1))
+        trips = int_trips(int_trips_unioned(stg_green_trips(green), stg_yellow_trips(yellow)), payments)
+        fct_trips(trips, dim_zones(zones))
+        assert list(sc.statusTracker().getJobIdsForGroup("building")) == []
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        sc.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_month_of_the_mart_reads_only_its_pickups(spark, sf):
+    p = plan(A.service_month_trips_job(spark, sf))
+    # The condition right above the scan; the scan's own line is cut short in this text.
+    assert re.search(r"Filter .*lpep_pickup_datetime#\d+ >= 2024-10-01 00:00:00.*"
+                     r"lpep_pickup_datetime#\d+ < 2024-11-01 00:00:00", p)

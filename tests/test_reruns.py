@@ -27,6 +27,13 @@ def test_backfill_of_a_second_service_keeps_the_first(spark, sf, scratch):
     assert counts(f"{scratch}/each", spark) == found
 
 
+def test_window_without_trips_on_a_fresh_folder(spark, sf, scratch):
+    out = reports.stage_and_report_window(spark, sf, scratch, "1999-01-01 00:00:00", "1999-01-02 00:00:00")
+    assert out.count() == 0
+    later = reports.stage_and_report_window(spark, sf, scratch, "2024-03-05 00:00:00", "2024-03-06 00:00:00")
+    assert later.count() > 0
+
+
 def test_replayed_batch_fills_the_unwritten_day_and_null_keys_merge(spark, scratch):
     sink = AdditiveSink(f"{scratch}/sink", ["at", "place"], ["n"], lambda b: b.groupBy("at", "place").agg(F.count("*").alias("n")), "at")
     one, two = dt.datetime(2024, 1, 1, 5), dt.datetime(2024, 1, 2, 5)

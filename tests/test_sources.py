@@ -34,6 +34,33 @@ def test_union_by_name_widens_and_fills(spark, scratch):
     assert sorted(oracle.spark_rows(df), key=str) == sorted([(1.0, 2.5), (1.5, None)], key=str)
 
 
+def test_union_by_name_widens_numbers_only(spark, scratch):
+    import pytest
+
+    for name, kind in (("a", "n int"), ("b", "n bigint"), ("c", "n double")):
+        spark.createDataFrame([(1,)], "n int").selectExpr(f"CAST(n AS {kind[2:]}) AS n").write.parquet(f"{scratch}/{name}")
+    spark.createDataFrame([("x",)], "n string").write.parquet(f"{scratch}/d")
+    assert files.read_union_by_name(spark, [f"{scratch}/b", f"{scratch}/a"]).dtypes == [("n", "bigint")]
+    assert files.read_union_by_name(spark, [f"{scratch}/a", f"{scratch}/c"]).dtypes == [("n", "double")]
+    with pytest.raises(ValueError):
+        files.read_union_by_name(spark, [f"{scratch}/a", f"{scratch}/d"])
+
+
+def test_ingestion_keeps_columns_that_only_some_files_have(spark, scratch):
+    # Made-up files: January lacks the tip, February adds a fee.
+    from tripflow.sources.landing import ingest_raw_trip_files
+
+    raw = f"{scratch}/green_tripdata.parquet"
+    for month, extra in (("01", "1.5D AS fee"), ("02", "2.5D AS tip")):
+        (spark.range(3).selectExpr("id", f"'green_tripdata_2024-{month}.parquet' AS source_file", extra)
+         .write.mode("append").parquet(raw))
+    first = ingest_raw_trip_files(spark, scratch, f"{scratch}/lake", ["green"], (2024, 1), (2024, 2))
+    assert sorted(r["rows"] for r in first.collect()) == [3, 3]
+    landed = spark.read.option("mergeSchema", "true").parquet(f"{scratch}/lake/green_tripdata")
+    assert {"fee", "tip"} <= set(landed.columns)
+    assert (landed.filter("fee = 1.5").count(), landed.filter("tip = 2.5").count()) == (3, 3)
+
+
 def test_seed_lookup_rejects_repeated_keys(spark):
     import pytest
 
@@ -125,7 +152,7 @@ def test_books_normalise(spark):
     assert sorted(r["value"] for r in t["books__identifiers__isbn_13"].collect()) == ["1", "2"]
     from tripflow.plans.analytics import top_authors
 
-    assert [tuple(r) for r in top_authors(t["books"], t["books__authors"]).collect()] == [("A", 2), ("B", 1)]
+    assert [tuple(r) for r in top_authors(t["books__authors"]).collect()] == [("A", 2), ("B", 1)]
 
 
 def test_api_and_books_match_sql(spark, sf):

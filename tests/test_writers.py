@@ -81,13 +81,30 @@ def test_repartitioned_files_are_even(spark, scratch, sf):
 
 
 def test_append_new_columns(spark, scratch):
-    w.write_append_new_columns(spark.createDataFrame([(1, "a")], "k int, s string"), scratch)
+    name = "grown_" + scratch.rsplit("/", 1)[-1]
+    w.write_append_new_columns(spark.createDataFrame([(1, "a")], "k int, s string"), name, scratch)
     added = w.write_append_new_columns(
-        spark.createDataFrame([(2, 9, "b")], "k bigint, n int, s string"), scratch)
+        spark.createDataFrame([(2, 9, "b")], "k bigint, n int, s string"), name, scratch)
     assert added == ["n"]
-    t = spark.read.option("mergeSchema", "true").parquet(scratch)
+    assert w.write_append_new_columns(spark.createDataFrame([(3,)], "k int"), name, scratch) == []
+    t = spark.table(name)
     assert dict(t.dtypes) == {"k": "int", "s": "string", "n": "int"}
-    assert sorted((r["k"], r["n"]) for r in t.collect()) == [(1, None), (2, 9)]
+    assert sorted((r["k"], r["n"]) for r in t.collect()) == [(1, None), (2, 9), (3, None)]
+
+
+def test_truncate_insert_keeps_partitioning(spark, scratch):
+    w.write_append(spark.createDataFrame([(1, "a")], "k int, s string"), scratch, ["s"])
+    w.write_truncate_insert(spark.createDataFrame([("b", 2), ("c", 3)], "s string, k int"), scratch)
+    assert w.partition_columns(spark, scratch) == ["s"]
+    assert sorted(tuple(r) for r in spark.read.parquet(scratch).collect()) == [(2, "b"), (3, "c")]
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_delete_insert_matches_null_keys(spark, scratch, partitioned):
+    part = ["f"] if partitioned else None
+    w.write_append(spark.createDataFrame([("m1", 1), (None, 5)], "f string, x int"), scratch, part)
+    w.write_delete_insert(spark.createDataFrame([(None, 50)], "f string, x int"), scratch, ["f"], part)
+    assert sorted(r["x"] for r in spark.read.parquet(scratch).collect()) == [1, 50]
 
 
 def test_partitioned_clustered_prunes(spark, scratch, sf):
@@ -133,6 +150,9 @@ class TestFactMerge:
         from tripflow.plans.build import merge_fact
         from tripflow.quality.checks import CheckFailed
 
+        with pytest.raises(CheckFailed):
+            merge_fact(self.fact(spark, [("a", ts("2024-01-01 10:00"), 1),
+                                         ("a", ts("2024-01-01 11:00"), 2)]), scratch)
         merge_fact(self.fact(spark, [("a", ts("2024-01-01 10:00"), 1)]), scratch)
         with pytest.raises(CheckFailed):
             merge_fact(self.fact(spark, [("x", ts("2024-03-01 10:00"), 1),

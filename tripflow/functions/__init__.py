@@ -65,6 +65,11 @@ def to_code(c: str | Column) -> Column:
     return col(c).cast("int")
 
 
+def to_code_or_null(c: str | Column) -> Column:
+    """Integer code as ``int``; text that is no whole number and numbers out of range are NULL."""
+    return safe_cast(c, "int")
+
+
 def surrogate_key(*cols: str | Column) -> Column:
     """Lower-case hex MD5 of the values joined by ``-``, NULL parts as a placeholder.
 
@@ -107,6 +112,11 @@ def duration_minutes(pickup: str | Column, dropoff: str | Column) -> Column:
             - F.floor(epoch_seconds(pickup) / 60)).cast("bigint")
 
 
+def duration_seconds(pickup: str | Column, dropoff: str | Column) -> Column:
+    """Seconds from pickup to dropoff."""
+    return epoch_seconds(dropoff) - epoch_seconds(pickup)
+
+
 def duration_hours(pickup: str | Column, dropoff: str | Column) -> Column:
     """Fractional hours from pickup to dropoff."""
     return (epoch_seconds(dropoff) - epoch_seconds(pickup)) / F.lit(3600.0)

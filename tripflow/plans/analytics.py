@@ -8,23 +8,23 @@ task timing.
 Plan notes: filters on pickup or dropoff time are plain range predicates and
 reach the Parquet scan; groupings aggregate map-side before their shuffle;
 top-k answers plan as a take-ordered (each task keeps only its k best rows);
-zone names come from a broadcast of the size-checked zone lookup, joined after
-aggregating so only one row per location meets the join.
+zone names are joined after aggregating, so only one row per location meets
+the join, which Spark broadcasts while the lookup is below its size threshold.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions import duration_hours, month_start, percent_of
-from tripflow.operators.filters import between_closed, in_month, in_window, on_day
-from tripflow.operators.joins import small_side
+from tripflow.functions import duration_seconds, duration_hours, month_start, percent_of
+from tripflow.operators.filters import (between_closed, in_list, in_month, in_window, month_bounds,
+                                        on_day)
 from tripflow.operators.topk import sort_all, top_k
 from tripflow.plans.staging import stg_fhv_trips
-from tripflow.plans.warehouse import Model
+from tripflow.plans.warehouse import FCT_TRIPS_SQL, Model, int_trips
 from tripflow.sources.tables import FHV, GREEN, YELLOW, ZONES, read_table
 
 # Default arguments of the jobs.
@@ -33,6 +33,10 @@ DEFAULT_DAY = dt.date(2024, 10, 15)
 DEFAULT_PICKUP_ZONE = "Meadow Yards East"
 DEFAULT_DROPOFF_RANGE = (dt.date(2024, 3, 1), dt.date(2024, 3, 15))
 DEFAULT_REVENUE_YEAR = ("Green", 2024)
+DEFAULT_ZONE_NAMES = [
+    "N/A", "Union Sq/Market Hall, North", "union sq/market hall, north",
+    "Old Customs House and Lower Ferry Terminal Approach (Pier 9 to Pier 14)", "Forest Hills",
+]
 
 
 # -- questions over raw green trips -----------------------------------------
@@ -64,8 +68,8 @@ def top_pickup_zone(green: DataFrame, zones: DataFrame, day) -> DataFrame:
     per_location = (green.filter(on_day("lpep_pickup_datetime", day))
                     .groupBy("PULocationID").agg(F.sum(exact).alias("total_amount")))
     named = per_location.join(
-        small_side(zones.select(F.col("LocationID").cast("bigint").alias("PULocationID"),
-                                F.col("Zone").alias("zone"))),
+        zones.select(F.col("LocationID").cast("bigint").alias("PULocationID"),
+                     F.col("Zone").alias("zone")),
         "PULocationID", "inner")
     per_zone = named.groupBy("zone").agg(F.sum("total_amount").alias("total_amount"))
     best = top_k(per_zone, 1, [F.col("total_amount").desc(), F.col("zone").asc_nulls_last()])
@@ -80,8 +84,7 @@ def largest_tip_dropoff(green: DataFrame, zones: DataFrame, pickup_zone: str,
     that name counts); ties go to the earlier pickup, then the smaller dropoff
     ID; the dropoff zone is named by an inner join.
     """
-    z = small_side(zones.select(F.col("LocationID").cast("bigint").alias("_id"),
-                                F.col("Zone").alias("_zone")))
+    z = zones.select(F.col("LocationID").cast("bigint").alias("_id"), F.col("Zone").alias("_zone"))
     from_zone = z.filter(F.col("_zone") == pickup_zone).select(F.col("_id").alias("PULocationID"))
     trips = (green.filter(in_month("lpep_pickup_datetime", year, month))
              .join(from_zone, "PULocationID", "left_semi")
@@ -131,8 +134,8 @@ def least_frequent_zones(yellow: DataFrame, zones: DataFrame, year: int, month:
               .groupBy("PULocationID").agg(F.count(F.lit(1)).alias("pickups")))
     fewest = top_k(counts, k, [F.col("pickups").asc(), F.col("PULocationID").asc()])
     named = fewest.join(
-        small_side(zones.select(F.col("LocationID").cast("bigint").alias("PULocationID"),
-                                F.col("Zone").alias("zone"))),
+        zones.select(F.col("LocationID").cast("bigint").alias("PULocationID"),
+                     F.col("Zone").alias("zone")),
         "PULocationID", "left")
     return named.select("PULocationID", "zone", "pickups")
 
@@ -224,6 +227,51 @@ def fhv_monthly_base_trips(stg_fhv: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips")))
 
 
+def zones_named(zones: DataFrame, names: list[str]) -> DataFrame:
+    """Zones whose name equals one of ``names`` exactly; repeated names in the list don't matter."""
+    return zones.filter(in_list("Zone", names)).select("LocationID", "Borough", "Zone")
+
+
+def fhv_route_travel_times(stg_fhv: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, median and 90th percentile of the travel time per for-hire route.
+
+    A route is a pickup and a dropoff location with a zone each; its two
+    directions are separate. The exact percentiles are taken from counts per
+    number of seconds, which Spark merges within tasks before the shuffle, so
+    a busy route sends its distinct travel times rather than its trips.
+    """
+    seconds = duration_seconds("pickup_datetime", "dropoff_datetime")
+    routes = (stg_fhv.filter(F.col("pickup_location_id").isNotNull()
+                             & F.col("dropoff_location_id").isNotNull())
+              .groupBy("pickup_location_id", "dropoff_location_id")
+              .agg(F.count(F.lit(1)).alias("trips"),
+                   F.percentile(seconds, F.array(F.lit(0.5), F.lit(0.9))).alias("_p")))
+    for end in ("pickup", "dropoff"):
+        routes = routes.join(zones.select(F.col("LocationID").cast("int").alias(f"{end}_location_id"),
+                                          F.col("Zone").alias(f"{end}_zone")), f"{end}_location_id")
+    return routes.select("pickup_location_id", "dropoff_location_id", "pickup_zone", "dropoff_zone",
+                         "trips", F.col("_p")[0].alias("median_seconds"), F.col("_p")[1].alias("p90_seconds"))
+
+
+def quarterly_revenue_growth(fact: DataFrame) -> DataFrame:
+    """Revenue per service and quarter, and its growth over the same quarter a year earlier.
+
+    The earlier quarter is found by its year within a service's quarters of the
+    same name, so a year without trips leaves the growth NULL.
+    """
+    quarter = F.trunc(F.to_date("pickup_datetime"), "quarter")
+    per_quarter = (fact.groupBy("service_type", quarter.alias("quarter"))
+                   .agg(F.count(F.lit(1)).alias("trips"),
+                        F.sum("total_amount").cast("decimal(28,3)").alias("revenue")))
+    year_before = (Window.partitionBy("service_type", F.quarter("quarter"))
+                   .orderBy(F.year("quarter")).rangeBetween(-1, -1))
+    earlier = F.col("revenue_year_earlier")
+    return (per_quarter.withColumn("revenue_year_earlier", F.first("revenue").over(year_before))
+            .withColumn("growth_percent",
+                        F.when(earlier != 0, 100 * (F.col("revenue") - earlier).cast("double")
+                               / earlier.cast("double"))))
+
+
 # -- questions over loaded API trips and books -------------------------------
 
 def pickup_date_range(api_trips: DataFrame) -> DataFrame:
@@ -254,9 +302,9 @@ def total_tips(api_trips: DataFrame) -> DataFrame:
     return api_trips.agg(F.round(exact, 2).cast("double").alias("total_tips"))
 
 
-def top_authors(books: DataFrame, authors: DataFrame, k: int = 10) -> DataFrame:
+def top_authors(authors: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` authors with the most distinct books; ties by name."""
-    per_author = (authors.join(books.select("book_key"), "book_key", "left_semi")
+    per_author = (authors.filter(F.col("book_key").isNotNull())
                   .groupBy(F.col("name").alias("author_name"))
                   .agg(F.count_distinct("book_key").alias("books")))
     return top_k(per_author, k, [F.col("books").desc(), F.col("author_name").asc_nulls_last()])
@@ -343,12 +391,15 @@ def approx_distinct_pickup_locations_job(spark: SparkSession, source_dir: str) -
 
 def best_zone_of_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Green pickup zone with the most revenue in 2024."""
-    return best_zone_of_year(Model(spark, source_dir).mart, *DEFAULT_REVENUE_YEAR)
+    service, year = DEFAULT_REVENUE_YEAR
+    days = (dt.date(year, 1, 1), dt.date(year + 1, 1, 1))
+    return best_zone_of_year(Model(spark, source_dir, pickups=days).mart, service, year)
 
 
 def service_month_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Green trips of October 2024 according to the mart."""
-    return service_month_trips(Model(spark, source_dir).mart, "Green", *DEFAULT_MONTH)
+    days = month_bounds(*DEFAULT_MONTH)
+    return service_month_trips(Model(spark, source_dir, pickups=days).mart, "Green", *DEFAULT_MONTH)
 
 
 def trip_duration_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -366,6 +417,23 @@ def zone_duration_profile_job(spark: SparkSession, source_dir: str) -> DataFrame
     return zone_duration_profile(Model(spark, source_dir).fct_trips)
 
 
+def zones_named_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The zones on the default list of names."""
+    return zones_named(read_table(spark, source_dir, ZONES), DEFAULT_ZONE_NAMES)
+
+
+def fhv_route_travel_times_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Travel times of every for-hire route."""
+    return fhv_route_travel_times(stg_fhv_trips(read_table(spark, source_dir, FHV)),
+                                  read_table(spark, source_dir, ZONES))
+
+
+def quarterly_revenue_growth_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly revenue and growth of both metered services."""
+    trips = int_trips(Model(spark, source_dir).unioned, None)
+    return quarterly_revenue_growth(trips)
+
+
 def fhv_monthly_base_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """For-hire trips per base number and month."""
     return fhv_monthly_base_trips(stg_fhv_trips(read_table(spark, source_dir, FHV)))
@@ -374,6 +442,35 @@ def fhv_monthly_base_trips_job(spark: SparkSession, source_dir: str) -> DataFram
 # ---------------------------------------------------------------------------
 # The same questions in DuckDB SQL with the default arguments.
 
+ZONES_NAMED_SQL = """
+SELECT LocationID, Borough, Zone FROM taxi_zones
+WHERE Zone IN ('N/A', 'Union Sq/Market Hall, North', 'union sq/market hall, north',
+               'Old Customs House and Lower Ferry Terminal Approach (Pier 9 to Pier 14)', 'Forest Hills')
+"""
+
+FHV_ROUTE_TRAVEL_TIMES_SQL = """
+WITH t AS (
+  SELECT CAST(PUlocationID AS INTEGER) AS pu, CAST(DOlocationID AS INTEGER) AS dof,
+         CAST(epoch(dropOff_datetime) - epoch(pickup_datetime) AS DOUBLE) AS s
+  FROM fhv_tripdata WHERE dispatching_base_num IS NOT NULL)
+SELECT pu AS pickup_location_id, dof AS dropoff_location_id, any_value(p.Zone) AS pickup_zone,
+       any_value(d.Zone) AS dropoff_zone, count(*)::BIGINT AS trips,
+       quantile_cont(s, 0.5) AS median_seconds, quantile_cont(s, 0.9) AS p90_seconds
+FROM t JOIN taxi_zones p ON t.pu = p.LocationID JOIN taxi_zones d ON t.dof = d.LocationID
+GROUP BY pu, dof
+"""
+
+QUARTERLY_REVENUE_GROWTH_SQL = f"""
+WITH q AS (
+  SELECT service_type, CAST(date_trunc('quarter', pickup_datetime) AS DATE) AS quarter,
+         count(*)::BIGINT AS trips, CAST(sum(total_amount) AS DECIMAL(28,3)) AS revenue
+  FROM ({FCT_TRIPS_SQL}) GROUP BY 1, 2)
+SELECT q.service_type, q.quarter, q.trips, q.revenue, e.revenue AS revenue_year_earlier,
+       CASE WHEN e.revenue <> 0 THEN 100 * CAST(q.revenue - e.revenue AS DOUBLE) / CAST(e.revenue AS DOUBLE)
+       END AS growth_percent
+FROM q LEFT JOIN q e ON e.service_type = q.service_type AND e.quarter = q.quarter - INTERVAL 1 YEAR
+"""
+
 SHORT_TRIPS_SQL = """
 SELECT count(*)::BIGINT AS trips FROM green_tripdata
 WHERE lpep_pickup_datetime >= TIMESTAMP '2024-10-01' AND lpep_pickup_datetime < TIMESTAMP '2024-11-01'

@@ -25,7 +25,7 @@ from tripflow.plans.warehouse import (BUILD_REPORT_COLUMNS, FCT_TRIPS_COLUMNS, F
 from tripflow.quality.checks import (CheckFailed, check_not_null, check_relationships,
                                      check_unique, check_unique_combination,
                                      column_checks, enforce, enforce_contract, union_all)
-from tripflow.session import cut_lineage, partitions_for, prepare, row_salt, run_folder
+from tripflow.session import cut_lineage, partitions_for, prepare, row_salt, run_folder, write_aside
 from tripflow.sources.tables import FHV, GREEN, PAYMENTS, YELLOW, ZONES, read_table
 from tripflow.writers.strategies import (read_at, table_exists, write_partitions,
                                          write_replace)
@@ -159,8 +159,8 @@ def merge_fact(fact_rows: DataFrame, path: str) -> dict:
 
     The first run (no table, or an empty one) writes every row. Later runs
     take only rows strictly after the table's maximum pickup time at run
-    start, reject a batch that repeats a ``trip_id``, and upsert on
-    ``trip_id``: only the pickup months the batch touches are read and
+    start. Every run rejects a batch that repeats a ``trip_id``. Later runs
+    upsert on ``trip_id``: only the pickup months the batch touches are read and
     rewritten. Rows at or before the maximum are never loaded; a run without
     new rows writes nothing.
     """
@@ -168,20 +168,22 @@ def merge_fact(fact_rows: DataFrame, path: str) -> dict:
     high = None
     if table_exists(spark, path):
         high = read_at(spark, path).agg(F.max("pickup_datetime")).first()[0]
-    if high is None:
-        write_fact(fact_rows, path)
-        return {"mode": "full", "high_water_mark": None}
-    batch = fact_rows.filter(F.col("pickup_datetime") > F.lit(high).cast("timestamp_ntz"))
-    batch = cut_lineage(batch.withColumn(FACT_PARTITION, month_start("pickup_datetime")))
+    batch = fact_rows
+    if high is not None:
+        batch = batch.filter(F.col("pickup_datetime") > F.lit(high).cast("timestamp_ntz"))
+    batch = write_aside(batch.withColumn(FACT_PARTITION, month_start("pickup_datetime")))
     dupes = batch.groupBy("trip_id").count().filter("count > 1").limit(1).count()
     if dupes:
         raise CheckFailed("batch repeats trip_id values; merge refused")
+    if high is None:
+        write_fact(batch.drop(FACT_PARTITION), path)
+        return {"mode": "full", "high_water_mark": None}
     months = [r[0] for r in batch.select(FACT_PARTITION).distinct().collect()]
     if not months:
         return {"mode": "noop", "high_water_mark": high}
     target = read_at(spark, path).filter(F.col(FACT_PARTITION).isin(months))
     kept = target.join(batch.select("trip_id"), "trip_id", "left_anti")
-    content = cut_lineage(kept.select(*batch.columns).unionByName(batch))
+    content = write_aside(kept.select(*batch.columns).unionByName(batch))
     write_fact(content.drop(FACT_PARTITION), path, whole_table=False)
     return {"mode": "merge", "high_water_mark": high, "months": months}
 

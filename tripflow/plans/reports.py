@@ -12,10 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions import month_start, to_code, to_money
+from tripflow.functions import day_of, month_start, to_code, to_money
 from tripflow.operators.dedup import keep_first
 from tripflow.operators.filters import in_window, month_bounds
-from tripflow.operators.joins import small_side
 from tripflow.operators.topk import top_k
 from tripflow.quality.checks import column_checks, enforce, union_all
 from tripflow.session import prepare, run_folder
@@ -92,7 +91,7 @@ def stg_clean_trips(trips: DataFrame, payment_types: DataFrame, start, end) -> D
     kept = keep_first(rows, CLEAN_KEY, order)
     names = payment_types.select(F.col("payment_type").cast("int").alias("_code"),
                                  F.col("description").alias("payment_type_name"))
-    named = kept.join(small_side(names), F.col("payment_type") == F.col("_code"), "left")
+    named = kept.join(names, F.col("payment_type") == F.col("_code"), "left")
     return named.select(*CLEAN_COLUMNS)
 
 
@@ -158,6 +157,7 @@ def stage_and_report_window(spark: SparkSession, source_dir: str, lake: str, sta
     """
     prepare(spark)
     stamp = F.lit(extracted_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    schemas = {}
     for s in services:
         p = _PREFIX[s]
         raw = read_table(spark, source_dir, RAW_TRIPS[s])
@@ -165,10 +165,11 @@ def stage_and_report_window(spark: SparkSession, source_dir: str, lake: str, sta
                  .withColumn("extracted_at", stamp)
                  .withColumn("pickup_month", month_start(f"{p}_pickup_datetime")))
         write_append(batch, f"{lake}/raw_{s}", ["pickup_month"])
+        schemas[s] = batch.schema
 
     months = F.col("pickup_month").between(month_start(F.lit(start).cast("timestamp_ntz")),
                                            month_start(F.lit(end).cast("timestamp_ntz")))
-    shaped = union_all([trip_shape(read_at(spark, f"{lake}/raw_{s}").filter(months), s)
+    shaped = union_all([trip_shape(read_at(spark, f"{lake}/raw_{s}", schemas[s]).filter(months), s)
                         for s in services])
     clean = stg_clean_trips(shaped, read_table(spark, source_dir, PAYMENTS), start, end)
     write_time_interval(clean, f"{lake}/staging_trips", "pickup_datetime", start, end,
@@ -176,12 +177,13 @@ def stage_and_report_window(spark: SparkSession, source_dir: str, lake: str, sta
 
     # A day's report covers the whole day and all services, whatever part of them this run staged.
     days = window_days(start, end)
-    staged = read_at(spark, f"{lake}/staging_trips").filter(F.col("pickup_date").isin(days))
+    staged_schema = clean.withColumn("pickup_date", day_of("pickup_datetime")).schema
+    staged = read_at(spark, f"{lake}/staging_trips", staged_schema).filter(F.col("pickup_date").isin(days))
     report = daily_trips_report(staged.select(*CLEAN_COLUMNS))
     write_time_interval(report, f"{lake}/trips_report", "trip_date", start, end,
                         date_column="trip_date", grain="date")
 
-    written = read_at(spark, f"{lake}/trips_report").select(*REPORT_COLUMNS)
+    written = read_at(spark, f"{lake}/trips_report", report.schema).select(*REPORT_COLUMNS)
     enforce(union_all([
         column_checks(staged, not_null=["pickup_datetime", "dropoff_datetime",
                                         "pickup_location_id", "dropoff_location_id",
@@ -216,7 +218,8 @@ def backfill_trip_months(spark: SparkSession, source_dir: str, lake: str,
     """Run the windowed job once per month of the range, in order.
 
     Each finished month is recorded with its service in ``lake/_backfill_done``;
-    a restarted backfill loads only the services and months not recorded there. Returns the report rows of the whole range.
+    a restarted backfill loads only the services and months not recorded there.
+    Returns the report rows of the whole range.
     """
     done_path = f"{lake}/_backfill_done"
     done = set()
@@ -228,7 +231,8 @@ def backfill_trip_months(spark: SparkSession, source_dir: str, lake: str,
             continue
         start, end = month_bounds(y, m)
         stage_and_report_window(spark, source_dir, lake, start, end, missing)
-        write_append(spark.createDataFrame([(y, m, s) for s in missing], "year int, month int, service string"), done_path)
+        write_append(spark.createDataFrame([(y, m, s) for s in missing],
+                                           "year int, month int, service string"), done_path)
     start, _ = month_bounds(*first)
     _, end = month_bounds(*last)
     return (read_at(spark, f"{lake}/trips_report").select(*REPORT_COLUMNS)

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions import to_code, to_money
+from tripflow.functions import to_code, to_code_or_null, to_money
 from tripflow.sources.tables import FHV, GREEN, YELLOW, read_table
+from tripflow.writers.strategies import write_view
 
 # Staged green columns, in model order.
 GREEN_COLUMNS = [
@@ -25,6 +26,9 @@ YELLOW_COLUMNS = [c for c in GREEN_COLUMNS if c not in ("trip_type", "ehail_fee"
 _AMOUNTS = ["trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount",
             "tolls_amount", "ehail_fee", "improvement_surcharge", "total_amount"]
 
+# Codes that senders fill in freely: an unusable one becomes NULL and its trip stays.
+_LOOSE_CODES = ["rate_code_id", "trip_type", "payment_type"]
+
 
 def _stage(raw: DataFrame, prefix: str, columns: list[str]) -> DataFrame:
     source = {
@@ -40,6 +44,8 @@ def _stage(raw: DataFrame, prefix: str, columns: list[str]) -> DataFrame:
             out.append(F.col(raw_name).alias(name))
         elif name in _AMOUNTS:
             out.append(to_money(raw_name).alias(name))
+        elif name in _LOOSE_CODES:
+            out.append(to_code_or_null(raw_name).alias(name))
         else:
             out.append(to_code(raw_name).alias(name))
     return raw.filter(F.col("VendorID").isNotNull()).select(*out)
@@ -50,6 +56,14 @@ def stg_green_trips(green_raw: DataFrame) -> DataFrame:
     return _stage(green_raw, "lpep", GREEN_COLUMNS)
 
 
+def stg_green_trips_view(spark: SparkSession, raw: str, name: str) -> DataFrame:
+    """Staged green trips as a named view over the raw Parquet files in folder ``raw``.
+
+    It stores no rows and shows files added later; a view of that name is replaced.
+    """
+    return write_view(spark, STG_GREEN_TRIPS_SQL.replace("FROM green_tripdata", f"FROM parquet.`{raw}`"), name)
+
+
 def stg_yellow_trips(yellow_raw: DataFrame) -> DataFrame:
     """Yellow trips with a vendor, in 17 typed columns."""
     return _stage(yellow_raw, "tpep", YELLOW_COLUMNS)
@@ -87,7 +101,7 @@ def stg_fhv_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return stg_fhv_trips(read_table(spark, source_dir, FHV))
 
 
-# The same models in DuckDB SQL over the raw tables, used to test the frames.
+# The same models in SQL over the raw tables, used for views and to test the frames.
 def _money_sql(c: str) -> str:
     return f"CAST(round({c}, 3) AS DECIMAL(18,3))"
 

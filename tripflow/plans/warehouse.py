@@ -15,10 +15,10 @@ from tripflow.functions import (MONEY, SURROGATE_NULL, duration_minutes,
                                 month_start, surrogate_key, ts_text,
                                 vendor_name)
 from tripflow.operators.dedup import keep_first
-from tripflow.operators.joins import small_side
 from tripflow.plans.staging import (GREEN_COLUMNS, STG_GREEN_TRIPS_SQL,
                                     STG_YELLOW_TRIPS_SQL, stg_green_trips,
                                     stg_yellow_trips)
+from tripflow.operators.filters import in_window
 from tripflow.sources.tables import GREEN, PAYMENTS, YELLOW, ZONES, read_table
 
 UNIONED_COLUMNS = GREEN_COLUMNS + ["service_type"]
@@ -96,7 +96,7 @@ def int_trips(unioned: DataFrame, payment_types: DataFrame | None) -> DataFrame:
     payments = payment_types.select(
         F.col("payment_type").cast("int").alias("_code"),
         F.col("description").alias("_description"))
-    described = kept.join(small_side(payments), F.col("payment_type") == F.col("_code"), "left")
+    described = kept.join(payments, F.col("payment_type") == F.col("_code"), "left")
     return described.select(
         trip_id, *INT_TRIPS_COLUMNS[1:-1],
         F.coalesce(F.col("_description"), F.lit(UNKNOWN_PAYMENT)).alias("payment_type_description"),
@@ -115,7 +115,7 @@ def dim_zones(zones: DataFrame) -> DataFrame:
 
 def fct_trips(trips: DataFrame, zones_dim: DataFrame) -> DataFrame:
     """Deduplicated trips with pickup and dropoff zones and duration, 27 columns."""
-    zones = small_side(zones_dim.select("location_id", "borough", "zone"))
+    zones = zones_dim.select("location_id", "borough", "zone")
     pu = zones.select(F.col("location_id").alias("_pu_id"),
                       F.col("borough").alias("pickup_borough"),
                       F.col("zone").alias("pickup_zone"))
@@ -174,11 +174,15 @@ class Model:
     """The model graph over one folder of raw tables, built lazily.
 
     Every attribute is a DataFrame; nothing runs until an action or a write.
+    ``pickups`` limits all models to trips picked up in ``[start, end)``; the
+    limit reaches the scans, and since the pickup time is part of the trip key
+    it leaves the deduplication of the remaining trips as it is.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, pickups: tuple | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.pickups = pickups
 
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
@@ -197,7 +201,8 @@ class Model:
 
     @property
     def unioned(self) -> DataFrame:
-        return int_trips_unioned(self.stg_green, self.stg_yellow)
+        trips = int_trips_unioned(self.stg_green, self.stg_yellow)
+        return trips.filter(in_window("pickup_datetime", *self.pickups)) if self.pickups else trips
 
     @property
     def int_trips(self) -> DataFrame:
@@ -229,8 +234,8 @@ class Model:
         payment description and dropoff zones do not enter the mart, so those
         two lookups are not joined on this path."""
         trips = int_trips(self.unioned, None)
-        zones = small_side(self.zones.select(F.col("location_id").alias("_pu_id"),
-                                             F.col("zone").alias("pickup_zone")))
+        zones = self.zones.select(F.col("location_id").alias("_pu_id"),
+                                  F.col("zone").alias("pickup_zone"))
         return fct_monthly_zone_revenue(
             trips.join(zones, F.col("pickup_location_id") == F.col("_pu_id"), "left"))
 

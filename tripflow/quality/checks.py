@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import small_side
 
 RESULT_COLUMNS = ["check", "column", "failures", "status"]
 
@@ -110,7 +109,7 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame,
     per_value = (child.select(F.col(column).alias("_fk")).filter(F.col("_fk").isNotNull())
                  .groupBy("_fk").count())
     keys = parent.select(F.col(parent_column).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
-    orphans = per_value.join(small_side(keys), F.col("_fk") == F.col("_pk"), "left_anti")
+    orphans = per_value.join(keys, F.col("_fk") == F.col("_pk"), "left_anti")
     shown = f"{label}.{column}" if label else column
     return _rows(orphans.agg(F.sum("count").alias("_n")), [("relationships", shown, "_n")])
 

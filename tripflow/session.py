@@ -80,6 +80,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_aside(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet into a fresh shared folder and return it read back.
+
+    Cuts the lineage as ``cut_lineage`` does, and lets Spark know the size of
+    the rows, which a later write needs to choose its number of tasks.
+    """
+    path = run_folder(df.sparkSession, "aside")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Target bytes per task and output file for the large writes.
 TARGET_PARTITION_BYTES = 512 * 1024 * 1024
 

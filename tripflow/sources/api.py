@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from tripflow.functions import parse_utc
 from tripflow.operators.dedup import keep_first
-from tripflow.operators.joins import small_side
 from tripflow.sources.tables import API_PAGES, read_table
 
 # Trip objects as the API sends them: field names and types.
@@ -58,17 +57,17 @@ def pages_before_first_empty(pages: DataFrame, schema=API_TRIP_SCHEMA) -> DataFr
     """Distinct pages of each feed that come before its first empty page.
 
     Returns ``feed, page, records`` where ``records`` is the parsed array.
-    The first empty page per feed is found by an aggregation (one row per
-    feed), which is then joined back, so no feed's pages gather in one task.
+    The first empty page per feed is found in the raw text by an aggregation
+    (one row per feed), which is then joined back, so no feed's pages gather in
+    one task and only the pages kept are parsed.
     """
-    parsed = pages.select("feed", "page", "fetched_at",
-                          F.from_json("body", schema).alias("records"))
-    once = keep_first(parsed, ["feed", "page"], [F.col("fetched_at").asc()])
-    first_empty = (once.filter(F.size("records") == 0)
+    once = keep_first(pages.select("feed", "page", "fetched_at", "body"), ["feed", "page"],
+                      [F.col("fetched_at").asc()])
+    first_empty = (once.filter(F.col("body").rlike(r"^\s*\[\s*\]\s*$"))
                    .groupBy("feed").agg(F.min("page").alias("_stop")))
-    cut = once.join(small_side(first_empty), "feed", "left")
+    cut = once.join(first_empty, "feed", "left")
     return (cut.filter(F.col("_stop").isNull() | (F.col("page") < F.col("_stop")))
-            .select("feed", "page", "records"))
+            .select("feed", "page", F.from_json("body", schema).alias("records")))
 
 
 def api_trips(pages: DataFrame) -> DataFrame:

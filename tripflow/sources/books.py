@@ -135,7 +135,7 @@ def top_authors_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from tripflow.plans.analytics import top_authors
 
     tables = book_tables(read_table(spark, source_dir, BOOKS))
-    return top_authors(tables["books"], tables["books__authors"])
+    return top_authors(tables["books__authors"])
 
 
 LOAD_BOOK_CATALOG_SQL = """

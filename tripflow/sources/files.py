@@ -4,6 +4,8 @@ CSV-to-Parquet conversion, external tables, seeds, file listings and load counts
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,10 +60,11 @@ def read_csv_inferred(spark: SparkSession, paths, view: str | None = None) -> Da
     return df
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
+              compression: str = "none") -> None:
     """Header CSV with NULL as an empty field."""
-    (df.write.mode("overwrite").option("header", "true")
-     .option("timestampNTZFormat", TS_PATTERN).csv(path))
+    (df.write.mode("overwrite").option("header", "true").option("compression", compression)
+     .partitionBy(*partition_by or []).option("timestampNTZFormat", TS_PATTERN).csv(path))
 
 
 def csv_to_parquet(spark: SparkSession, paths, out: str, schema: T.StructType | None = None,
@@ -74,48 +77,56 @@ def csv_to_parquet(spark: SparkSession, paths, out: str, schema: T.StructType |
     w.parquet(out)
 
 
-_WIDER = {("bigint", "double"): T.DoubleType(), ("int", "bigint"): T.LongType(),
-          ("int", "double"): T.DoubleType()}
+# Number types from narrow to wide.
+_NUMBERS = ["tinyint", "smallint", "int", "bigint", "float", "double"]
 
 
-def _widen(a: T.DataType, b: T.DataType) -> T.DataType:
+def _widen(name: str, a: T.DataType, b: T.DataType) -> T.DataType:
+    """The type that holds a column stored as ``a`` in one file and ``b`` in another."""
     if a == b:
         return a
-    key = tuple(sorted((a.simpleString(), b.simpleString())))
-    if key in _WIDER:
-        return _WIDER[key]
-    return T.StringType()
+    kinds = {a.simpleString(), b.simpleString()}
+    if kinds <= set(_NUMBERS):
+        # A float holds no whole int or bigint.
+        if "float" in kinds:
+            return T.DoubleType()
+        return max(a, b, key=lambda t: _NUMBERS.index(t.simpleString()))
+    raise ValueError(f"column {name!r} is {a.simpleString()} in one file and {b.simpleString()} in another")
+
 
+def paths_by_schema(spark: SparkSession, paths: list[str]) -> list[tuple[T.StructType, list[str]]]:
+    """Paths of Parquet files or folders, grouped by the schema they hold.
+
+    The schemas come from file footers, read for several paths at a time.
+    """
+    with ThreadPoolExecutor(8) as pool:
+        schemas = list(pool.map(lambda p: spark.read.parquet(p).schema, paths))
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    for schema, path in zip(schemas, paths):
+        groups.setdefault(schema.json(), (schema, []))[1].append(path)
+    return list(groups.values())
 
-def read_union_by_name(spark: SparkSession, paths: list[str]) -> DataFrame:
+
+def read_union_by_name(spark: SparkSession, paths: list[str], base: str | None = None) -> DataFrame:
     """Parquet files whose columns drift, unioned by column name.
 
     Files are grouped by their schema and each group is read in one scan. A
-    column missing from a file is NULL for its rows; a column stored as bigint
-    in one file and double in another is read as double.
+    column missing from a file is NULL for its rows; numbers stored in several
+    types are read in the widest. Other differing types raise ``ValueError``.
+    With ``base``, the folders below it name partition columns.
     """
-    groups: dict[str, list[str]] = {}
-    schemas: dict[str, T.StructType] = {}
-    for p in paths:
-        schema = spark.read.parquet(p).schema
-        key = schema.json()
-        groups.setdefault(key, []).append(p)
-        schemas[key] = schema
+    groups = paths_by_schema(spark, paths)
     target: dict[str, T.DataType] = {}
-    order: list[str] = []
-    for schema in schemas.values():
+    for schema, _ in groups:
         for f in schema.fields:
-            if f.name not in target:
-                target[f.name] = f.dataType
-                order.append(f.name)
-            else:
-                target[f.name] = _widen(target[f.name], f.dataType)
+            target[f.name] = _widen(f.name, target.get(f.name, f.dataType), f.dataType)
     frames = []
-    for key, group in groups.items():
-        df = spark.read.parquet(*group)
-        frames.append(df.select(*[
-            (F.col(c) if c in df.columns else F.lit(None)).cast(target[c]).alias(c)
-            for c in order]))
+    for _, group in groups:
+        reader = spark.read.option("basePath", base) if base else spark.read
+        df = reader.parquet(*group)
+        placed = [c for c in df.columns if c not in target]
+        frames.append(df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c)
+                                  for c, t in target.items()], *placed))
     return union_all(frames)
 
 
@@ -130,8 +141,15 @@ def seed_lookup(lookup: DataFrame, key: str, types: dict[str, str]) -> DataFrame
 
 
 def external_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> DataFrame:
-    """Attach files where they lie as a catalog table and return it; nothing is copied."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{location}'")
+    """Attach files where they lie as a catalog table and return it; nothing is copied.
+
+    A table of that name is pointed to ``location``; its earlier files stay.
+    """
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{location}'")
     return spark.table(name)
 
 

@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import small_side
 from tripflow.quality.checks import union_all
-from tripflow.sources.files import parse_landed
+from tripflow.sources.files import (parse_landed, paths_by_schema, read_csv_inferred,
+                                    read_union_by_name)
 from tripflow.sources.tables import LANDED, RAW_TRIPS, read_table
 from tripflow.writers.strategies import read_at, table_exists, write_partitions
 
@@ -47,7 +47,7 @@ def skip_loaded_periods(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     """Manifest rows with no non-empty Parquet object landed for their service and month."""
     landed = (_landed_data_files(listing).filter(F.col("length") > 0)
               .select("service", "year", "month").distinct())
-    return manifest.join(small_side(landed), ["service", "year", "month"], "left_anti")
+    return manifest.join(landed, ["service", "year", "month"], "left_anti")
 
 
 def land_monthly_files(manifest: DataFrame, listing: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def land_monthly_files(manifest: DataFrame, listing: DataFrame) -> DataFrame:
                       F.count_if(F.col("length") > 0).alias("files"),
                       F.sum(F.when(F.col("length") > 0, F.col("length")).otherwise(0))
                       .alias("bytes")))
-    joined = manifest.join(small_side(per_month), ["service", "year", "month"], "left")
+    joined = manifest.join(per_month, ["service", "year", "month"], "left")
     return joined.select(
         "service",
         F.format_string("%04d-%02d", F.col("year"), F.col("month")).alias("month"),
@@ -93,7 +93,7 @@ def ingest_raw_trip_files(spark: SparkSession, source_dir: str, lake: str, servi
         # column reaches the Parquet scan, unlike a pattern match.
         names = [r["file_name"] for r in
                  period_manifest(spark, [service], first, last).select("file_name").collect()]
-        raw = read_table(spark, source_dir, RAW_TRIPS[service])
+        raw = read_table(spark, source_dir, RAW_TRIPS[service], merge_schema=True)
         rows = (raw.filter(F.col("source_file").isin(names))
                 .withColumn("year", F.regexp_extract("source_file", FILE_PERIOD_PATTERN, 1)
                             .cast("int"))
@@ -102,7 +102,7 @@ def ingest_raw_trip_files(spark: SparkSession, source_dir: str, lake: str, servi
         target = f"{lake.rstrip('/')}/{RAW_TRIPS[service]}"
         if table_exists(spark, target):
             present = read_at(spark, target).select("year", "month").distinct()
-            rows = rows.join(small_side(present), ["year", "month"], "left_anti")
+            rows = rows.join(present, ["year", "month"], "left_anti")
         new_months = [(r[0], r[1]) for r in rows.select("year", "month").distinct().collect()]
         if not new_months:
             continue
@@ -118,6 +118,55 @@ def ingest_raw_trip_files(spark: SparkSession, source_dir: str, lake: str, servi
     return union_all(landed)
 
 
+def ingest_monthly_files(spark: SparkSession, files: dict[str, str], target: str) -> None:
+    """Land monthly Parquet files whose columns drift in one raw table.
+
+    ``files`` maps months (``YYYY-MM``) to paths. Months already in ``target``
+    are left out. Each month is written as its own partition with the columns
+    and types of its file; ``read_monthly_table`` unites them.
+    """
+    present = set(landed_months(spark, target))
+    months = {path: month for month, path in files.items() if month not in present}
+    for _, paths in paths_by_schema(spark, list(months)):
+        rows = union_all([spark.read.parquet(p).withColumn("year", F.lit(int(months[p][:4])))
+                          .withColumn("month", F.lit(int(months[p][5:]))) for p in paths])
+        write_partitions(rows, target, ["year", "month"])
+
+
+def convert_monthly_csv(spark: SparkSession, files: dict[str, str], target: str) -> None:
+    """Convert monthly header CSV files (gzip or plain) to Parquet, with types found from the text.
+
+    ``files`` maps months (``YYYY-MM``) to paths that name their month as
+    monthly trip files do. Months already in ``target`` are left out. Whole
+    numbers become bigint and times wall-clock timestamps.
+    """
+    present = set(landed_months(spark, target))
+    paths = [path for month, path in files.items() if month not in present]
+    if not paths:
+        return
+    wide = {"int": "bigint", "timestamp": "timestamp_ntz"}
+    rows = read_csv_inferred(spark, paths)
+    file = F.col("_metadata.file_path")
+    rows = rows.select(*[F.col(c).cast(wide.get(t, t)).alias(c) for c, t in rows.dtypes],
+                       F.regexp_extract(file, FILE_PERIOD_PATTERN, 1).cast("int").alias("year"),
+                       F.regexp_extract(file, FILE_PERIOD_PATTERN, 2).cast("int").alias("month"))
+    write_partitions(rows, target, ["year", "month"])
+
+
+def landed_months(spark: SparkSession, target: str) -> list[str]:
+    """Months (``YYYY-MM``) with rows in a raw table."""
+    if not table_exists(spark, target):
+        return []
+    rows = read_at(spark, target).select("year", "month").distinct().collect()
+    return sorted(f"{r['year']:04d}-{r['month']:02d}" for r in rows)
+
+
+def read_monthly_table(spark: SparkSession, target: str) -> DataFrame:
+    """All rows of a raw table with every column that any of its months has."""
+    folders = [f"{target}/year={int(m[:4])}/month={int(m[5:])}" for m in landed_months(spark, target)]
+    return read_union_by_name(spark, folders, base=target)
+
+
 def skip_loaded_periods_job(spark: SparkSession, source_dir: str) -> DataFrame:
     manifest = period_manifest(spark, DEFAULT_SERVICES, *DEFAULT_RANGE)
     return skip_loaded_periods(manifest, read_table(spark, source_dir, LANDED))
@@ -147,7 +196,8 @@ def land_files(plan: DataFrame, attempts: int = 3, wait_seconds: float = 5.0,
     ``plan`` holds ``source`` and ``target`` URIs (``file://``, ``hdfs://``,
     ``s3://`` ... as pyarrow understands them). Rows are spread over ``tasks``
     tasks; each file gets up to ``attempts`` tries ``wait_seconds`` apart and
-    counts as landed only when the copy's size equals the source's. Returns one
+    is copied under a ``.tmp`` name, and takes its own name and counts as landed
+    only when the copy's size equals the source's. Returns one
     status row per file, failures included, so nothing fails silently.
     """
 
@@ -168,14 +218,16 @@ def land_files(plan: DataFrame, attempts: int = 3, wait_seconds: float = 5.0,
                         dst_fs, dst_path = pafs.FileSystem.from_uri(target)
                         size = src_fs.get_file_info(src_path).size
                         dst_fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
+                        part = dst_path + ".tmp"
                         with src_fs.open_input_stream(src_path) as r, \
-                                dst_fs.open_output_stream(dst_path) as w:
+                                dst_fs.open_output_stream(part) as w:
                             while True:
                                 chunk = r.read(8 << 20)
                                 if not chunk:
                                     break
                                 w.write(chunk)
-                        if dst_fs.get_file_info(dst_path).size == size:
+                        if dst_fs.get_file_info(part).size == size:
+                            dst_fs.move(part, dst_path)
                             status, error = "landed", None
                             break
                         error = "size mismatch after copy"

@@ -21,9 +21,13 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw table; Spark prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, merge_schema: bool = False) -> DataFrame:
+    """Read one raw table; Spark prunes columns and pushes filters into the scan.
+
+    ``merge_schema`` reads the footers of all files, for a table whose files
+    differ in their columns, and keeps every column.
+    """
+    return spark.read.option("mergeSchema", merge_schema).parquet(table_path(folder, name))
 
 
 def raw_trips(spark: SparkSession, folder: str, service: str) -> DataFrame:

@@ -23,7 +23,6 @@ from pyspark.sql.utils import AnalysisException
 
 from tripflow.functions import day_of
 from tripflow.operators.filters import in_window
-from tripflow.operators.joins import small_side
 from tripflow.session import cut_lineage, partitions_for, row_salt
 
 
@@ -36,11 +35,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_at(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
-    reader = spark.read
-    if merge_schema:
-        reader = reader.option("mergeSchema", "true")
-    return reader.parquet(path)
+def read_at(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The table at ``path``; with a ``schema`` it may still be without rows and files."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+
+
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """Columns that an existing table's folders are partitioned by, outermost first."""
+    found: list[str] = []
+    for file in read_at(spark, path).inputFiles()[:1]:
+        for folder in reversed(file.split("/")[:-1]):
+            if "=" not in folder:
+                break
+            found.insert(0, folder.split("=", 1)[0])
+    return found
 
 
 def _writer(df: DataFrame, mode: str, partition_by: list[str] | None):
@@ -76,22 +84,25 @@ def write_truncate_insert(df: DataFrame, path: str) -> None:
     """Replace all rows but keep the table's definition.
 
     Columns are matched by name and cast to the existing column types, in the
-    existing order; an absent table is created from ``df``.
+    existing order, and the partitioning stays; an absent table is created from ``df``.
     """
     spark = df.sparkSession
+    partition_by = None
     if table_exists(spark, path):
         df = conform_to(df, read_at(spark, path).schema)
-    write_replace(df, path)
+        partition_by = partition_columns(spark, path)
+    write_replace(df, path, partition_by)
 
 
 def write_delete_insert(batch: DataFrame, path: str, key: list[str],
                         partition_by: list[str] | None = None) -> None:
     """Delete target rows whose key appears in the batch, then insert the batch.
 
-    The key need not be unique; repeats inside the batch stay. When the table
+    The key need not be unique; repeats inside the batch stay; a NULL key
+    matches NULL keys, whatever the layout. When the table
     is partitioned by exactly the key, each batch key replaces its partition
     and nothing else is read or written. Otherwise the target rows are
-    anti-joined with the batch's distinct keys (broadcast when few) and the
+    anti-joined with the batch's distinct keys and the
     result replaces the table.
     """
     spark = batch.sparkSession
@@ -103,8 +114,9 @@ def write_delete_insert(batch: DataFrame, path: str, key: list[str],
     if partition_by and list(partition_by) == list(key):
         write_partitions(batch, path, partition_by)
         return
-    keys = batch.select(*key).distinct()
-    kept = target.join(small_side(keys), key, "left_anti")
+    keys = batch.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(key)]).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(key)]
+    kept = target.join(keys, same, "left_anti")
     content = cut_lineage(kept.unionByName(batch))
     write_replace(content, path, partition_by)
 
@@ -211,26 +223,29 @@ def write_partitioned_clustered(df: DataFrame, path: str, partition_column: str,
     write_replace(ranged.sortWithinPartitions(*keys), path, [partition_column])
 
 
-def write_append_new_columns(batch: DataFrame, path: str,
+def write_append_new_columns(batch: DataFrame, table: str, path: str,
                              partition_by: list[str] | None = None) -> list[str]:
     """Append a batch that may carry columns the table lacks; return the added names.
 
-    Existing columns keep their types (the batch is cast to them), so no column
-    is dropped or retyped; rows written earlier read NULL in the new columns
-    when the table is read with schema merging.
+    ``table`` is a catalog table with its files at ``path``, created by the
+    first batch. New columns are added to its definition, so every later read
+    shows them, with NULL in the rows written earlier. Existing columns keep
+    their types (the batch is cast to them); none is dropped or retyped, and
+    those that the batch lacks are NULL in its rows.
     """
     spark = batch.sparkSession
-    if not table_exists(spark, path):
-        write_append(batch, path, partition_by)
+    if not spark.catalog.tableExists(table):
+        _writer(batch, "append", partition_by).format("parquet").option("path", path).saveAsTable(table)
         return []
-    current = read_at(spark, path, merge_schema=True).schema
-    have = {f.name: f.dataType for f in current.fields}
-    added = [c for c in batch.columns if c not in have]
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in batch.columns
-            else F.lit(None).cast(f.dataType).alias(f.name) for f in current.fields]
-    cols += [F.col(c) for c in added]
-    write_append(batch.select(*cols), path, partition_by)
-    return added
+    have = set(spark.table(table).columns)
+    added = [f for f in batch.schema.fields if f.name not in have]
+    if added:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({columns})")
+    rows = [(F.col(f.name) if f.name in batch.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in spark.table(table).schema.fields]
+    batch.select(*rows).write.insertInto(table)
+    return [f.name for f in added]
 
 
 def write_view(spark: SparkSession, query: str, name: str) -> DataFrame:
