@@ -48,3 +48,14 @@ def test_contexts_reveal_identifiers_of_other_forms(spark):
         said = ",".join(f"{pd.KINDS[k]}:{s}:{e}" for k, s, e in plain(t or ""))
         assert rows[i].base_sha256 == hashlib.sha256(said.encode()).hexdigest()
     assert pd.personal_data_digest(table.limit(0)).count() == 0
+
+
+def test_contexts_reveal_numbers_written_in_groups(spark):
+    # Invented people and numbers; the card number fails its checksum.
+    docs = [(i, f"Hello there, my phone is +1 (555) 555-{1000 + i} thanks") for i in range(60)]
+    numbers = ["555-867-5309", "0171 555 0199", "(0171) 555/0199", "1234 5678 9012 3456", "55501 2", "99887766"]
+    docs += [(100 + k, f"well, my phone is {n}, thanks") for k, n in enumerate(numbers)]
+    docs += [(200, "call 99887766 12 times"), (201, "on 10.0.0.1 99887766 runs"), (202, "in 2019 12 people"), (203, "my phone is 1 2 3 4 thanks")]
+    rows = {r.doc_id: r.spans for r in pd.personal_data_digest(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert [rows[100 + k] for k in range(len(numbers))] == [f"phone:18:{18 + len(n)}" for n in numbers]
+    assert [rows[k] for k in range(200, 204)] == ["phone:5:13", "ip:3:11,phone:12:20", "", ""]

@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -39,6 +39,12 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 NOT_DIGIT = re.compile(r"[^0-9]")
 SPACE = re.compile(r"\s")
+WORD = re.compile(r"\S+")
+#: Blanks, dots, dashes, slashes and brackets that stand between the digits of a number.
+MARKS = " \u00a0\u202f.\u2010\u2011\u2012\u2013/()[]-"
+NUMBER_OR_AT = re.compile(rf"[0-9](?:[{re.escape(MARKS)}]*+[0-9])*+|@")
+#: Shorter numbers of no known form are not looked at.
+LEAST_DIGITS = 5
 #: Characters looked at on each side of a number or an @ for the rest of its word and the words before it.
 REACH = 80
 
@@ -85,27 +91,44 @@ def context(text: str, start: int) -> str | None:
     return " ".join(words) if len(words) == 2 else None
 
 
+def whole_words(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span, widened to the borders of its first and last word."""
+    before = text[max(0, start - REACH):start]
+    after = SPACE.search(text, end, end + REACH)
+    return start - len(SPACE.split(before)[-1]), after.start() if after else min(len(text), end + REACH)
+
+
+def long_enough(number: str) -> bool:
+    return len(NOT_DIGIT.sub("", number)) >= LEAST_DIGITS
+
+
 def mentions(text: str) -> list[dict]:
-    """Entities, and other words that hold an @ or at least five digits, with their contexts."""
+    """Entities, other words that hold an @, and other numbers of at least five digits, with their contexts.
+
+    A number reaches over all blanks and marks between its digits. Words of it
+    that are long enough by themselves follow without a context: they count
+    only if they are known from another place.
+    """
     known = entities(text)
-    covered = sorted((start, end) for _, start, end in known)
-    found, done, k = list(known), 0, 0
-    for m in re.finditer(r"[0-9]{5,}|@", text):
-        if m.start() < done:
-            continue
-        before = text[max(0, m.start() - REACH):m.start()]
-        start = m.start() - len(SPACE.split(before)[-1])
-        after = SPACE.search(text, m.end(), m.end() + REACH)
-        end = after.start() if after else min(len(text), m.end() + REACH)
-        while end > m.end() and not text[end - 1].isalnum():
-            end -= 1
-        while k < len(covered) and covered[k][1] <= start:
-            k += 1
-        if k == len(covered) or covered[k][0] >= end:
-            found.append((UNKNOWN, start, end))
-        done = end
-    return [{"kind": kind, "start": start, "end": end, "value": text[start:end].lower(), "pattern": context(text, start)}
-            for kind, start, end in found]
+    found = [(kind, start, end, context(text, start)) for kind, start, end in known]
+    done = 0
+    for low, high in [*sorted(whole_words(text, start, end) for _, start, end in known), (len(text), len(text))]:
+        while done < low and (m := NUMBER_OR_AT.search(text, done, low)):
+            if m[0] != "@" and not long_enough(m[0]):
+                done = m.end()
+                continue
+            start, end = whole_words(text, *m.span())
+            start, end = max(start, done), min(end, low)
+            while end > m.end() and not text[end - 1].isalnum():
+                end -= 1
+            found.append((UNKNOWN, start, end, context(text, start)))
+            words = [(w.start(), w.start() + len(w[0].rstrip(MARKS))) for w in WORD.finditer(text, start, end)]
+            if len(words) > 1:
+                found += [(UNKNOWN, *w, None) for w in words if long_enough(text[slice(*w)])]
+            done = end
+        done = max(done, high)
+    return [{"kind": kind, "start": start, "end": end, "value": text[start:end].lower(), "pattern": pattern}
+            for kind, start, end, pattern in found]
 
 
 def _mentions_of():
@@ -152,7 +175,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
     rows = materialise(with_row_id(docs.select("doc_id", "text")).select("row_id", "doc_id", _mentions_of()("text").alias("found")), "mentions")
     each = rows.select("row_id", F.inline("found"))
     span = "array<struct<kind:int,start:bigint,end:bigint>>"
+    earlier = Window.partitionBy("row_id").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     learnt = (each.filter(F.col("kind") == UNKNOWN).drop("kind").join(learnt_identifiers(each), "value")
+              .withColumn("reached", F.max("end").over(earlier)).filter("reached is null or end > reached")  # no word of a learnt number
               .groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("learnt")))
     plain = F.transform(F.filter("found", lambda m: m["kind"] < UNKNOWN), lambda m: F.struct(m["kind"], m["start"], m["end"]))
     return rows.join(learnt, "row_id", "left").select(
