@@ -59,3 +59,13 @@ def test_contexts_reveal_numbers_written_in_groups(spark):
     rows = {r.doc_id: r.spans for r in pd.personal_data_digest(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert [rows[100 + k] for k in range(len(numbers))] == [f"phone:18:{18 + len(n)}" for n in numbers]
     assert [rows[k] for k in range(200, 204)] == ["phone:5:13", "ip:3:11,phone:12:20", "", ""]
+
+
+def test_chains_of_contexts_are_followed_to_their_end(spark):
+    # Made-up identifiers: each step shares its two contexts with the step before it, and only the first has a known form.
+    rows = [(3 if step == 0 else pd.UNKNOWN, f"{step}-{k}", f"{way} {place}")
+            for step, size in enumerate([729, 243, 81, 27, 9, 3]) for k in range(size)
+            for place in (step - 1, step) if 0 <= place < 5 for way in ("at", "by")]
+    learnt = pd.learnt_identifiers(spark.createDataFrame(rows, "kind int, value string, pattern string")).collect()
+    assert {(r.value, r.kind) for r in learnt if not r.value.startswith("0-")} == {(value, 3) for kind, value, _ in rows if kind == pd.UNKNOWN}
+    assert len({r.value for r in learnt}) == len(learnt)

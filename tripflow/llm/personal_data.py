@@ -5,8 +5,8 @@ by their form. These seeds then teach contexts. The two words before an
 identifier are a pattern, and patterns and identifiers form a graph. A pattern
 is as reliable as the share of its identifiers that are known; an unknown
 identifier becomes known when the reliable patterns around it make it likely.
-After a few rounds, identifiers that no form covers are found where people
-write them the way they write the seeds.
+This goes on until no identifier is added. So identifiers that no form covers
+are found where people write them the way they write the seeds.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from tripflow.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 UNKNOWN = len(KINDS)
-ROUNDS = 3
 #: A pattern counts once it stands before this many known identifiers of one kind,
 LEAST_SEEDS = 3
 #: and they are this share of its identifiers.
@@ -151,17 +150,17 @@ def learnt_identifiers(found: DataFrame) -> DataFrame:
     edges = materialise(found.filter("pattern is not null").groupBy("pattern", "value").agg(F.min("kind").alias("kind")), "contexts")
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"))
     seeds = edges.filter(F.col("kind") < UNKNOWN).select("value", "kind", F.lit(1.0).alias("chance")).distinct()
-    known = seeds
-    for _ in range(ROUNDS):
+    known, count, grown = seeds, 0, True
+    while grown:
         patterns = (edges.select("pattern", "value").join(known, "value").groupBy("pattern", "kind").agg(F.sum("chance").alias("known"))
                     .join(sizes, "pattern").withColumn("share", F.col("known") / (F.col("size") + 1))
                     .filter((F.col("known") >= LEAST_SEEDS) & (F.col("share") >= LEAST_SHARE)))
         new = (edges.filter(F.col("kind") == UNKNOWN).select("pattern", "value").join(patterns, "pattern")
-               .groupBy("value", "kind").agg((1 - F.exp(F.sum(F.log1p(-F.col("share"))))).alias("chance"))
-               .groupBy("value").agg(F.max(F.struct("chance", "kind")).alias("best")).select("value", "best.kind", "best.chance"))
+               .groupBy("value", "kind").agg((1 - F.exp(F.sum(F.log1p(-F.col("share"))))).alias("chance")))
         new = materialise(new.filter(F.col("chance") >= KNOWN_FROM), "identifiers")
-        known = seeds.union(new)
-    return new.select("value", "kind")
+        known, before, count = seeds.union(new), count, new.count()
+        grown = count > before  # chances only rise, so what is known stays known
+    return new.groupBy("value").agg(F.max_by("kind", F.struct("chance", "kind")).alias("kind"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
