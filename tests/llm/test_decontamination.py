@@ -63,3 +63,14 @@ def test_exact_copies_are_found_at_any_place(shift):
     for item, text in items[:80]:
         found = index.passages([" ".join(f"u{k}" for k in range(shift)) + f" {text} " + " ".join(f"z{k}" for k in range(30))])[0]
         assert found[item] == (1.0, shift) if len(rolling(word_hashes(text))) <= dc.LONGEST_WINDOW else item in found
+
+
+@pytest.mark.parametrize("length", [245, 300, 484, 1000])
+def test_long_items_are_compared_whole(length):
+    words, other = ([f"{name}{k}" for k in range(length)] for name in "wx")
+    index = dc.BenchmarkBlock([(1, " ".join(words))], 0.8)
+    changed = [w if k % 60 else "changed" for k, w in enumerate(words)]
+    docs = [[*other, *words, *other], words, [*other, *changed], [*other[:50], *words[-5:], *other], [*other, *words[:length * 7 // 10], *other], words[-length // 2:]]
+    found = index.passages([" ".join(d) for d in docs])
+    assert found[:2] == [{1: (1.0, length)}, {1: (1.0, 0)}]
+    assert found[2][1][0] >= 0.8 and found[3:] == [{}, {}, {}]

@@ -31,7 +31,7 @@ RADIUS = 15
 BLOCKS = 4
 #: Items whose lengths differ by less than this factor share their windows.
 LENGTH_STEP = 1.15
-#: Longer items are looked for in parts of this many shingles, which 8-bit sums can count.
+#: Longer items are looked up by parts of this many shingles, which 8-bit sums can count, and then compared whole.
 LONGEST_WINDOW = 240
 #: Characters of benchmark text held by a task at a time.
 BENCHMARK_CHARS = 8 << 20
@@ -58,14 +58,13 @@ def bag_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class WindowClass:
-    """Items of about one length."""
+    """Items, or parts of items, of about one length: number of the item and first shingle, and the shingles."""
 
     def __init__(self, length: int):
         self.length, self.step = length, max(1, round(length / 14))
-        self.items: list[tuple[object, np.ndarray]] = []
+        self.items: list[tuple[tuple[int, int], np.ndarray]] = []
 
     def close(self) -> None:
-        self.sorted = [np.sort(shingles) for _, shingles in self.items]
         self.prints = np.array([fingerprint(shingles) for _, shingles in self.items], np.uint64)
         self.near = np.zeros((BLOCKS, 1 << 16), bool)
         for block, values in enumerate(self.prints.view(np.uint16).reshape(-1, BLOCKS).T):
@@ -92,6 +91,7 @@ class BenchmarkBlock:
 
     def __init__(self, items: list[tuple[object, str]], threshold: float):
         self.threshold = threshold
+        self.items: list[tuple[object, np.ndarray, np.ndarray]] = []
         classes: dict[tuple[int, int], WindowClass] = {}
         for item, text in items:
             words = word_hashes(text)
@@ -99,10 +99,12 @@ class BenchmarkBlock:
                 continue
             size = min(SHINGLE_WORDS, len(words))
             shingles = rolling(words, size)
-            for at in range(0, len(shingles), LONGEST_WINDOW):
+            last = max(0, len(shingles) - LONGEST_WINDOW)  # reaches into the part before it, so none is short
+            for at in [*range(0, last, LONGEST_WINDOW), last]:
                 part = shingles[at:at + LONGEST_WINDOW]
                 length = round(LENGTH_STEP ** round(np.log(len(part)) / np.log(LENGTH_STEP)))
-                classes.setdefault((size, length), WindowClass(length)).items.append((item, part))
+                classes.setdefault((size, length), WindowClass(length)).items.append(((len(self.items), at), part))
+            self.items.append((item, shingles, np.sort(shingles)))
         self.by_size: dict[int, list[WindowClass]] = defaultdict(list)
         for (size, _), own in classes.items():
             own.close()
@@ -111,6 +113,7 @@ class BenchmarkBlock:
     def passages(self, texts: list[str | None]) -> list[dict]:
         """For each text, the best match with each item: similarity and first word."""
         found: list[dict] = [{} for _ in texts]
+        compared: set[tuple[int, int, int]] = set()
         words = [word_hashes(t) for t in texts]
         for size, classes in self.by_size.items():
             runs = [rolling(w, size) for w in words]
@@ -123,17 +126,25 @@ class BenchmarkBlock:
                 np.cumsum(bits(part), axis=0, dtype=np.uint8, out=votes[1:])
                 for own in classes:
                     for at, k in own.candidates(votes):
-                        self._verify(own, start + at, k, text, ends, found)
+                        self._verify(own, start + at, k, text, ends, found, compared)
         return found
 
-    def _verify(self, own: WindowClass, at: int, k: int, text: np.ndarray, ends: np.ndarray, found: list[dict]) -> None:
-        item, shingles = own.items[k]
+    def _verify(self, own: WindowClass, at: int, k: int, text: np.ndarray, ends: np.ndarray, found: list[dict],
+                compared: set[tuple[int, int, int]]) -> None:
+        (number, offset), part = own.items[k]
+        item, shingles, order = self.items[number]
         row = int(np.searchsorted(ends, min(at + own.length // 2, len(text) - 1), "right"))
         first, last = int(ends[row - 1]) if row else 0, int(ends[row])
-        margin = own.step + abs(own.length - len(shingles))
-        low = max(first, at - margin)
-        near = text[low:min(last, at + own.length + margin)]
-        order = own.sorted[k]
+        start, length = at - offset, own.length + len(shingles) - len(part)
+        margin = own.step + abs(own.length - len(part))
+        if len(part) < len(shingles):
+            drift = 1 + int(len(shingles) * (1 / self.threshold - 1))  # words added or left out before the part
+            start, margin = start // drift * drift, margin + 2 * drift
+            if (row, number, start) in compared:
+                return
+            compared.add((row, number, start))
+        low = max(first, start - margin)
+        near = text[low:min(last, start + length + margin)]
         hits = np.zeros(len(near) + 1, np.int64)
         np.cumsum(order[np.searchsorted(order[:-1], near)] == near, out=hits[1:])
         if hits[-1] == 0:
