@@ -74,3 +74,13 @@ def test_long_items_are_compared_whole(length):
     found = index.passages([" ".join(d) for d in docs])
     assert found[:2] == [{1: (1.0, length)}, {1: (1.0, 0)}]
     assert found[2][1][0] >= 0.8 and found[3:] == [{}, {}, {}]
+
+
+def test_passages_just_over_the_threshold_are_found():
+    rng = random.Random(3)
+    word = lambda: f"v{rng.randrange(10**6)}"
+    items = [[word() for _ in range(rng.randrange(49, 54))] for _ in range(3000)]
+    index = dc.BenchmarkBlock([(k, " ".join(words)) for k, words in enumerate(items)], 0.8)
+    docs = [" ".join([*(word() for _ in range(60 + k % 7)), *words[:20], "changed", *words[21:], *(word() for _ in range(60))]) for k, words in enumerate(items)]
+    missed = [k for k, found in enumerate(index.passages(docs)) if k not in found]
+    assert len(missed) <= len(items) // 1000

@@ -3,10 +3,11 @@
 Each benchmark item gets a 64-bit SimHash of its word shingles. Windows as long
 as the items slide over each document and get fingerprints of the same kind.
 A fingerprint is cut into four blocks of 16 bits. Two fingerprints within
-``RADIUS`` bits differ by at most three bits in one of the blocks, so a window
+``RADIUS`` bits differ by at most four bits in one of the blocks, so a window
 is looked up by its blocks without missing any item within the radius. Pairs
 within the radius are then compared exactly, by their shingles and how often
-each occurs.
+each occurs. Windows around which too few shingles occur in any item cannot
+match and get no fingerprint.
 
 The benchmark is read in blocks of bounded size. Every block is held in memory
 by each task while it reads the documents once.
@@ -27,7 +28,7 @@ from tripflow.llm.shingles import SHINGLE_WORDS, rolling, word_hashes
 from tripflow.sources.tables import read_table
 
 THRESHOLD = 0.8
-RADIUS = 15
+RADIUS = 19
 BLOCKS = 4
 #: Items whose lengths differ by less than this factor share their windows.
 LENGTH_STEP = 1.15
@@ -36,6 +37,8 @@ LONGEST_WINDOW = 240
 #: Characters of benchmark text held by a task at a time.
 BENCHMARK_CHARS = 8 << 20
 SHINGLES_AT_ONCE = 1 << 14
+#: Shingles of the benchmark are marked by their first bits.
+MARK_BITS = 22
 
 #: All 16-bit numbers with at most RADIUS // BLOCKS bits set.
 NEAR = np.flatnonzero(np.bitwise_count(np.arange(1 << 16, dtype=np.uint16)) <= RADIUS // BLOCKS).astype(np.uint16)
@@ -65,25 +68,34 @@ class WindowClass:
         self.items: list[tuple[tuple[int, int], np.ndarray]] = []
 
     def close(self) -> None:
+        sizes = [len(shingles) for _, shingles in self.items]
+        self.least, self.margin = min(sizes), self.step + max(abs(self.length - n) for n in sizes)
         self.prints = np.array([fingerprint(shingles) for _, shingles in self.items], np.uint64)
         self.near = np.zeros((BLOCKS, 1 << 16), bool)
         for block, values in enumerate(self.prints.view(np.uint16).reshape(-1, BLOCKS).T):
             for value in values:
                 self.near[block, value ^ NEAR] = True
 
-    def candidates(self, votes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Window start and item of each pair within the radius. ``votes`` are running sums of bits."""
-        if len(votes) <= self.length:  # a short text is one window
-            votes = np.concatenate([votes[:1], np.repeat(votes[-1:], self.length, axis=0)])
-        inside = votes[self.length::self.step] - votes[:-self.length:self.step]
-        prints = np.packbits(inside > self.length // 2, axis=1).view(np.uint64).ravel()
+    def promising(self, marked: np.ndarray, start: int, end: int, threshold: float) -> np.ndarray:
+        """Starts, counted from ``start``, of the windows up to ``end`` with enough marked shingles. ``marked`` are running counts."""
+        last = max(0, end - start - self.length)
+        at = np.r_[0:last:self.step, last]
+        low, high = np.maximum(start + at - self.margin, 0), np.minimum(start + at + self.length + self.margin, len(marked) - 1)
+        return at[marked[high] - marked[low] >= int(threshold * self.least)]
+
+    def candidates(self, votes: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Window start and item of each pair within the radius. ``votes`` are running sums of bits, ``at`` the starts."""
+        length = self.length
+        if len(votes) <= length:  # a short text is one window
+            votes = np.concatenate([votes[:1], np.repeat(votes[-1:], length, axis=0)])
+        prints = np.packbits(votes[at + length] - votes[at] > length // 2, axis=1).view(np.uint64).ravel()
         parts = prints.view(np.uint16).reshape(-1, BLOCKS)
         found = np.flatnonzero(np.logical_or.reduce([self.near[b][parts[:, b]] for b in range(BLOCKS)]))
         rows = max(1, (1 << 20) // len(self.prints))
         for k in range(0, len(found), rows):
             some = found[k:k + rows]
             window, item = np.nonzero(np.bitwise_count(prints[some, None] ^ self.prints) <= RADIUS)
-            yield from zip((some[window] * self.step).tolist(), item.tolist())
+            yield from zip(at[some[window]].tolist(), item.tolist())
 
 
 class BenchmarkBlock:
@@ -106,9 +118,12 @@ class BenchmarkBlock:
                 classes.setdefault((size, length), WindowClass(length)).items.append(((len(self.items), at), part))
             self.items.append((item, shingles, np.sort(shingles)))
         self.by_size: dict[int, list[WindowClass]] = defaultdict(list)
+        self.marks = np.zeros(1 << MARK_BITS, bool)
         for (size, _), own in classes.items():
             own.close()
             self.by_size[size].append(own)
+            for _, part in own.items:
+                self.marks[part >> np.uint64(64 - MARK_BITS)] = True
 
     def passages(self, texts: list[str | None]) -> list[dict]:
         """For each text, the best match with each item: similarity and first word."""
@@ -119,13 +134,18 @@ class BenchmarkBlock:
             runs = [rolling(w, size) for w in words]
             ends = np.cumsum([len(r) for r in runs])
             text = np.concatenate(runs) if runs else np.empty(0, np.uint64)
+            marked = np.zeros(len(text) + 1, np.int64)
+            np.cumsum(self.marks[text >> np.uint64(64 - MARK_BITS)], out=marked[1:])
             longest = max(c.length for c in classes)
             for start in range(0, len(text), SHINGLES_AT_ONCE):
                 part = text[start:start + SHINGLES_AT_ONCE + longest]
+                windows = [(own, at) for own in classes if len(at := own.promising(marked, start, start + len(part), self.threshold))]
+                if not windows:
+                    continue
                 votes = np.zeros((len(part) + 1, 64), np.uint8)  # differences stay right when sums wrap around
                 np.cumsum(bits(part), axis=0, dtype=np.uint8, out=votes[1:])
-                for own in classes:
-                    for at, k in own.candidates(votes):
+                for own, starts in windows:
+                    for at, k in own.candidates(votes, starts):
                         self._verify(own, start + at, k, text, ends, found, compared)
         return found
 
