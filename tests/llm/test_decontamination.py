@@ -84,3 +84,10 @@ def test_passages_just_over_the_threshold_are_found():
     docs = [" ".join([*(word() for _ in range(60 + k % 7)), *words[:20], "changed", *words[21:], *(word() for _ in range(60))]) for k, words in enumerate(items)]
     missed = [k for k, found in enumerate(index.passages(docs)) if k not in found]
     assert len(missed) <= len(items) // 1000
+
+
+def test_an_item_alone_in_its_batch_is_found():
+    rng = random.Random(4)
+    items = [" ".join(f"v{rng.randrange(10**6)}" for _ in range(n)) for n in range(1, 100) for _ in range(10)]
+    for item in items:
+        assert dc.BenchmarkBlock([(1, item)], 0.8).passages([item]) == [{1: (1.0, 0)}]

@@ -85,9 +85,7 @@ class WindowClass:
 
     def candidates(self, votes: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int]]:
         """Window start and item of each pair within the radius. ``votes`` are running sums of bits, ``at`` the starts."""
-        length = self.length
-        if len(votes) <= length:  # a short text is one window
-            votes = np.concatenate([votes[:1], np.repeat(votes[-1:], length, axis=0)])
+        length = min(self.length, len(votes) - 1)  # a short text is one window
         prints = np.packbits(votes[at + length] - votes[at] > length // 2, axis=1).view(np.uint64).ravel()
         parts = prints.view(np.uint16).reshape(-1, BLOCKS)
         found = np.flatnonzero(np.logical_or.reduce([self.near[b][parts[:, b]] for b in range(BLOCKS)]))
