@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from tripflow.llm import grades, languages, toxicity
-from tripflow.llm.grams import gram_buckets
+from tripflow.llm.grams import gram_buckets, labelled_sample
 
 LABELS = "doc_id long, toxic int, quality int"
 
@@ -65,3 +65,10 @@ def test_language_from_text_host_and_markup(spark):
     assert found[200].text_language is None and found[203].language in ("aa", "bb")
     assert languages.page_languages(pages.limit(0), docs).count() == 0
     assert languages.page_languages(pages, docs.limit(0)).filter("language is null").count() == len(rows)
+
+
+def test_repeated_documents_take_one_place_in_the_sample(spark):
+    docs = spark.createDataFrame([(1, "copied")] * 500 + [(k, f"text {k}") for k in range(2, 12)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(1, 12)], "doc_id long, label int")
+    sample = [tuple(r) for r in labelled_sample(docs.coalesce(1), labels, 11).collect()]
+    assert sorted(sample) == sorted([("copied", 1), *((f"text {k}", k % 2) for k in range(2, 12))])

@@ -61,8 +61,10 @@ class Bags:
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """``text`` and ``label`` of at most ``rows`` labelled documents, the same ones in every run.
 
-    A document labelled more than once counts with its highest label.
+    A document labelled more than once counts with its highest label. Of rows
+    with the same ``doc_id``, only the first text in alphabetical order counts.
     """
     picked = (labels.filter("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label").limit(rows)
+    return (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+            .groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label"))
