@@ -47,7 +47,7 @@ def numbered(rows: DataFrame, *order: Column) -> DataFrame:
 
 
 def source_targets(sources: DataFrame, weights: tuple = WEIGHTS, most: float = MOST_COPIES) -> DataFrame:
-    """``sources`` (``source``, ``source_size``) with ``number`` and ``target``.
+    """``sources`` (with ``source`` and ``source_size``), their ``number`` and ``target``.
 
     The targets share the sum of all sizes by weight. None exceeds ``most``
     times its source's size; what that leaves over goes to the others by
@@ -93,13 +93,13 @@ def _open(x: Column, words: Column) -> Column:
 def pivotal_rounding(rows: DataFrame, seed: int = 0) -> DataFrame:
     """``unit`` and ``extra`` (0 or 1) for each of ``rows``.
 
-    ``rows`` has ``number`` (the source), ``size``, ``words`` (expected,
-    between 0 and ``size``) and ``unit``, a struct that no other row has. The
-    extras of a source add up to its expected words, but for one document.
+    ``rows`` has ``number`` (the source), ``units`` (at least as many as the
+    source has rows), ``size``, ``words`` (expected, between 0 and ``size``) and
+    ``unit``, a struct that no other row has. The extras of a source add up to
+    its expected words, but for one document.
     """
-    blocks = rows.groupBy("number").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    rows = rows.join(blocks, "number").select(
-        "number", F.pmod(F.xxhash64("unit", F.lit(seed)), "blocks").alias("block"), F.col("size").cast("double"), "words", "unit")
+    block = F.pmod(F.xxhash64("unit", F.lit(seed)), F.ceil(F.col("units") / BLOCK))
+    rows = rows.select("number", block.alias("block"), F.col("size").cast("double"), "words", "unit")
     settled, tries = [], F.sequence(F.lit(0), F.lit(TRIES - 1))
     while True:
         # Long documents meet first, so that what stays open is short.
@@ -143,21 +143,22 @@ def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_CO
     size = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
     units = materialise(docs.select("doc_id", "source", size.alias("size")).groupBy("doc_id", "source", "size")
                         .agg(F.count("*").alias("rows")), "sizes")
-    targets = source_targets(units.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size")), weights, most)
+    targets = source_targets(units.groupBy("source").agg(
+        F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.count("*").alias("units")), weights, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    keys = targets.select(F.col("source").alias("name"), "number", rate.alias("rate"))
+    keys = targets.select(F.col("source").alias("name"), "number", "units", rate.alias("rate"))
     units = (units.join(keys, F.col("source").eqNullSafe(F.col("name")))
              .withColumn("wanted", F.when(F.col("size") > 0, F.col("rows") * F.col("rate")).otherwise(0.0))
              .withColumn("whole", F.floor(F.col("wanted") + EXACT)).withColumn("part", F.col("wanted") - F.col("whole"))
              .withColumn("unit", F.struct("doc_id", "size", "rows", "whole", "number")))
-    open_ = units.filter(F.col("part") > EXACT).select("number", "size", (F.col("part") * F.col("size")).alias("words"), "unit")
+    open_ = units.filter(F.col("part") > EXACT).select("number", "units", "size", (F.col("part") * F.col("size")).alias("words"), "unit")
     closed = units.filter(F.col("part") <= EXACT).select("unit", F.lit(0).alias("extra"))
     found = pivotal_rounding(open_, seed).union(closed).select("unit.*", (F.col("unit.whole") + F.col("extra")).alias("all"))
     # One row for each row of the documents; of seven copies of three rows, the first row gets three.
     found = (found.withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1, F.lit(ROWS_AT_ONCE).cast("long"))))
              .withColumn("row", F.explode(F.sequence(F.col("start"), F.least(F.col("rows"), F.col("start") + ROWS_AT_ONCE) - 1))))
     copies = F.floor(F.col("all") / F.col("rows")) + (F.col("row") < F.col("all") % F.col("rows")).cast("int")
-    return found.withColumn("copies", copies).join(targets, "number").select(
+    return found.withColumn("copies", copies).join(targets.drop("units"), "number").select(
         "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
 
 
