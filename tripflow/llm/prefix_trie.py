@@ -117,7 +117,8 @@ def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None)
 
 def trie_nodes(paths: DataFrame) -> DataFrame:
     """One row for each node: its smallest member ``conv_id``, the parent's, ``n_convs``, its tier and its ``shard``."""
-    members = paths.groupBy("node").agg(F.count("*").alias("n_convs"), F.min("conv_id").alias("owner"))
+    # Written first, so that Spark can split the paths of a common opening over several tasks of the join.
+    members = materialise(paths.groupBy("node").agg(F.count("*").alias("n_convs"), F.min("conv_id").alias("owner")), "members")
     tier = sum(((F.col("n_convs") >= TIER ** k).cast("int") for k in range(1, 6)), F.lit(0))
     path = Window.partitionBy("conv_id").orderBy("depth")
     enters = F.when(F.lag("tier").over(path).eqNullSafe(F.col("tier")), None).otherwise(F.col("node"))
