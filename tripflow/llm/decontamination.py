@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from tripflow.llm.shingles import SHINGLE_WORDS, rolling, word_hashes
+from tripflow.llm.tables import release_memory, slices
 from tripflow.sources.tables import read_table
 
 THRESHOLD = 0.8
@@ -37,6 +38,8 @@ LONGEST_WINDOW = 240
 #: Characters of benchmark text held by a task at a time.
 BENCHMARK_CHARS = 8 << 20
 SHINGLES_AT_ONCE = 1 << 14
+#: Texts that are searched together.
+TEXT_BYTES = 2 << 20
 #: Shingles of the benchmark are marked by their first bits.
 MARK_BITS = 22
 
@@ -196,8 +199,10 @@ def passage_finders(benchmark: DataFrame, threshold: float = THRESHOLD) -> list:
         index = BenchmarkBlock(items, threshold)
 
         def find(text: pa.Array) -> pa.Array:
+            column = pa.RecordBatch.from_arrays([text], names=["text"])
             rows = [[{"item_id": item, "similarity": value, "first_word": at} for item, (value, at) in x.items()]
-                    for x in index.passages(text.to_pylist())]
+                    for part in slices([column], TEXT_BYTES) for x in index.passages(part.column("text").to_pylist())]
+            release_memory()
             return pa.array(rows, pa.list_(pa.struct([("item_id", pa_key), ("similarity", pa.float64()), ("first_word", pa.int64())])))
 
         return F.arrow_udf(find, kind)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripflow.session import estimated_bytes, run_folder
 
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 8 << 20
 GROUP_BYTES = 8 << 20
 BROADCAST_BYTES = 8 << 20
 
@@ -70,11 +72,26 @@ def slices(batches: Iterator[pa.RecordBatch], most_bytes: int = BATCH_BYTES) ->
             yield batch.slice(start, rows)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the machine.
+
+    Spark keeps its Python workers for later tasks. What a finished task leaves
+    in their pools would add up beside the memory of the tasks that follow.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    try:
+        ctypes.CDLL(None).malloc_trim(0)
+    except (AttributeError, OSError, TypeError):  # only the GNU C library has it
+        pass
+
+
 def per_batch(work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:
-    """Apply ``work`` to the parts of each Arrow batch; a part holds at most about 32 MB."""
+    """Apply ``work`` to the parts of each Arrow batch; a part holds at most about 8 MB."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             yield work(batch)
+        release_memory()
     return run
 
 
