@@ -1,7 +1,7 @@
 """Secrets in texts, with weak candidates confirmed by the parts around them.
 
 A credential has parts: an identifier, a secret and an endpoint. Some are plain
-by their form. Others, such as a user name, a mixed token or an address, mean
+by their form. Others, such as a user name, a random word or an address, mean
 nothing alone. Those weak parts are joined with the other parts within
 ``SCOPE`` characters and reported only where the parts complement each other.
 All work is done by DataFrame functions.
@@ -38,18 +38,24 @@ def _named(names: str, value: str) -> str:
     return rf"""((?i:{names}))["']?\x20*[:=]\x20*["']?({value})"""
 
 
+#: A whole web address. What looks like a token inside it belongs to its path.
+ADDRESS = r"""(?:[A-Za-z][A-Za-z0-9+.-]{1,20}://|(?<![A-Za-z0-9.-])[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++/)[^\s"'<>]*+"""
+#: Twenty or more letters and digits that look drawn at random: both cases, and at least three separate numbers.
+RANDOM = (r"(?<![A-Za-z0-9+/_.-])(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])(?=(?:[A-Za-z+/]*+[0-9]++){3})"
+          r"[A-Za-z0-9+/]{20,}+(?![_.-]?[A-Za-z0-9])")
+
 PARTS = [
     Part("assign", "secret", _named("password|passwd|secret|token|api_?key", "[A-Za-z0-9+/_.=-]+"), 2, 6),
     Part("access", "identifier", "AKIA[A-Z0-9]+", 0, 20),
     Part("hex", "secret", "[0-9a-f]{24,}"),
     Part("identifier", "identifier", _named("user(?:_?name)?|login|account|client_?id|access_?key(?:_?id)?", "[A-Za-z0-9@+_.-]+"), 2, 3, True),
-    Part("endpoint", "endpoint", r"""(?:[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s"'<>]+|(?i:host|server|endpoint)["']?\x20*[:=]\x20*["']?[A-Za-z0-9:.-]+)""", weak=True),
-    Part("mixed", "secret", r"\b(?=[A-Za-z+/_-]{0,64}[0-9])(?=[0-9+/_-]{0,64}[A-Za-z])[A-Za-z0-9+/_-]{20,}", weak=True),
+    Part("endpoint", "endpoint", r"""(?:[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s"'<>]+|(?i:host|server|endpoint)["']?\x20*[:=]\x20*["']?[A-Za-z0-9-]+(?:[.:][A-Za-z0-9-]+)+)""", weak=True),
+    Part("random", "secret", f"{ADDRESS}|({RANDOM})", 1, 20, True),
 ]
-#: Cheap test that a text holds none of the parts.
-ANY_PART = r"(?i)AKIA|[0-9a-f]{24}|passw|secret|token|api_?key|user|login|account|client_?id|access_?key|://|host|server|endpoint"
+#: Cheap test that a text holds nothing to report: neither a plain part nor an identifier, which all weak parts need.
+ANY_PART = r"(?i)AKIA|[0-9a-f]{24}|passw|secret|token|api_?key|user|login|account|client_?id|access_?key"
 #: Roles that must stand near a weak part of each role.
-NEEDS = {"identifier": [["secret"]], "secret": [["identifier"], ["endpoint"]], "endpoint": [["identifier", "secret"]]}
+NEEDS = {"identifier": ["secret"], "secret": ["identifier"], "endpoint": ["identifier", "secret"]}
 
 
 def _matches(part: Part, order: int) -> Column:
@@ -94,9 +100,8 @@ def confirmed_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
               .filter((F.col("high") >= F.col("start") - scope) & (F.col("low") <= F.col("start") + scope))
               .groupBy("text_id", "kind", "start", "end", "role").agg(F.collect_set("other").alias("around")))
     complete = F.lit(False)
-    for own, choices in NEEDS.items():
-        for roles in choices:
-            complete |= (F.col("role") == own) & (F.size(F.array_intersect("around", F.array(*map(F.lit, roles)))) == len(roles))
+    for own, roles in NEEDS.items():
+        complete |= (F.col("role") == own) & (F.size(F.array_intersect("around", F.array(*map(F.lit, roles)))) == len(roles))
     columns = ["text_id", "kind", "start", "end"]
     return parts.filter("not weak").select(*columns).union(linked.filter(complete).select(*columns))
 
@@ -105,16 +110,17 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``secrets`` (kind, start, end; code points) of each document.
 
     Spans are ordered by start. A missing text counts as empty and has an empty
-    list, as has a text without secrets. Repeated rows are scanned each on its
-    own; columns other than ``doc_id`` and ``text`` are ignored.
+    list, as has a text without secrets. An empty table gives an empty result.
+    Repeated rows each have their own; columns other than ``doc_id`` and ``text`` are ignored.
     """
     return docs.select("doc_id", text_id()).join(_gathered(docs), "text_id", "left").select(
         "doc_id", F.coalesce("secrets", F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>")).alias("secrets"))
 
 
-def _gathered(docs: DataFrame) -> DataFrame:
-    """Sorted ``secrets`` of each text that has any."""
-    parts = confirmed_parts(materialise(located_parts(docs), "parts"))
+def _gathered(docs: DataFrame, *left_out: str) -> DataFrame:
+    """Sorted ``secrets`` of each text that has any, without the roles ``left_out``."""
+    kinds = [k for k, part in enumerate(PARTS) if part.role not in left_out]
+    parts = confirmed_parts(materialise(located_parts(docs), "parts")).filter(F.col("kind").isin(kinds))
     return parts.groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("secrets"))
 
 
@@ -137,8 +143,12 @@ def secret_digest(docs: DataFrame) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
-    """``docs`` with each stretch of secrets in ``text`` replaced by ``mask``; other columns stay."""
-    found = materialise(_gathered(docs), "secrets")
+    """``docs`` with each stretch of secrets in ``text`` replaced by ``mask``; other columns stay.
+
+    Addresses stay readable, also where they complete a credential. Missing
+    and empty texts stay as they are.
+    """
+    found = materialise(_gathered(docs, "endpoint"), "secrets")
     rows = docs.select(F.struct(*docs.columns).alias("row"), text_id())
     text = F.col("row.text")
     # What lies between the furthest end so far and the next start is kept.
