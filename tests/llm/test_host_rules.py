@@ -37,6 +37,18 @@ def rows():
                   (3002, good, None, None, None), (3002, good, None, None, None)]
 
 
+def test_the_host_decides_how_many_failures_pass(spark):
+    """The same document, with one or two soft failures, at hosts of different quality."""
+    good = " ".join(f"word{i}" for i in range(40))
+    one, two = " ".join(f"w{i}##" for i in range(40)), "".join(f"##\nw{i} x{i}\n" for i in range(20))
+    filler = {"good": (good, good), "middling": (good, good, one), "bad": (one, one, good)}
+    rows = [(f"{host} {n}", f"{text} {n}", host, None, None) for host, texts in filler.items() for n in range(300) for text in texts[n % len(texts):][:1]]
+    rows += [(f"{host} one", one, host, None, None) for host in filler] + [(f"{host} two", two, host, None, None) for host in filler]
+    kept = {r.doc_id: r.kept for r in hr.judge_documents(spark.createDataFrame(rows, KIND.replace("doc_id long", "doc_id string"))).collect()}
+    assert [kept[f"{host} one"] for host in filler] == [True, True, False]
+    assert [kept[f"{host} two"] for host in filler] == [True, False, False]
+
+
 def test_soft_failures_go_with_their_host(spark):
     docs = spark.createDataFrame(rows(), KIND)
     found = hr.judge_documents(docs).collect()

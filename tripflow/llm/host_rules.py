@@ -3,9 +3,9 @@
 Each document is measured and tested against layout rules. A document that
 fails a hard rule is rejected. Soft failures alone prove little, so they are
 judged with the host: failures are summed per host, each host's rate is shrunk
-towards the corpus with a beta prior fitted to all hosts, and documents with
-soft failures go only where the host's shrunk rate is high or where several
-soft rules fail together. Documents that fail no rule always stay.
+towards the corpus with a beta prior fitted to all hosts, and the rate decides
+how many soft failures the host's documents may have: two at a good host, none
+at a bad one. Documents that fail no rule always stay.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ HEAD_BYTES = np.array([b & 0xC0 != 0x80 for b in range(256)])  # not a continuat
 WORD = re.compile("[^\x20\x09-\x0D]")
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
-#: A host whose shrunk rate of soft failures reaches this is a bad host.
-HOST_LIMIT = 0.5
+#: Below the first shrunk rate of failing documents, a host's documents may fail two soft rules; below the second, one.
+GOOD_HOST, BAD_HOST = 0.2, 0.5
 #: The prior counts as this many documents at most.
 MOST_WEIGHT = 1000.0
 
@@ -116,8 +116,8 @@ def host_verdicts(judged: DataFrame) -> DataFrame:
 
 def verdict() -> Column:
     """Kept, from the columns of a measured document beside its host's rate."""
-    soft = soft_failures()
-    return ~base_failed() & ((soft == 0) | ((soft == 1) & (F.col("host_rate") < HOST_LIMIT)))
+    allowed = F.when(F.col("host_rate") < GOOD_HOST, 2).when(F.col("host_rate") < BAD_HOST, 1).otherwise(0)
+    return ~base_failed() & (soft_failures() <= allowed)
 
 
 def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -137,10 +137,15 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with their own columns."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), host_of(host).alias("host"), measures("text").alias("m"))
-    hosts = host_verdicts(rows.select("host", "m.*").select("host", failed().alias("failed")))
-    return rows.select("row", "host", "m.*").join(hosts, "host").filter(verdict()).select("row.*")
+    """The rows of ``docs`` that the rules keep, with their own columns.
+
+    See ``judge_documents``; missing and empty texts go. The rows are written
+    once beside their measures, so that each text is measured once.
+    """
+    rows = materialise(docs.select(F.struct(*docs.columns).alias("row"), host_of(host).alias("host"), measures("text").alias("m"))
+                       .select("row", "host", "m.*"), "measured")
+    hosts = host_verdicts(rows.select("host", *MEASURES).select("host", failed().alias("failed")))
+    return rows.join(hosts, "host").filter(verdict()).select("row.*")
 
 
 def host_quality_job(spark: SparkSession, folder: str) -> DataFrame:
