@@ -139,13 +139,12 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their own columns.
 
-    See ``judge_documents``; missing and empty texts go. The rows are written
-    once beside their measures, so that each text is measured once.
+    See ``judge_documents``; missing and empty texts go. Texts are measured for
+    the hosts and again for the verdicts, which is cheaper than to store them.
     """
-    rows = materialise(docs.select(F.struct(*docs.columns).alias("row"), host_of(host).alias("host"), measures("text").alias("m"))
-                       .select("row", "host", "m.*"), "measured")
-    hosts = host_verdicts(rows.select("host", *MEASURES).select("host", failed().alias("failed")))
-    return rows.join(hosts, "host").filter(verdict()).select("row.*")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), host_of(host).alias("host"), measures("text").alias("m"))
+    hosts = host_verdicts(rows.select("host", "m.*").select("host", failed().alias("failed")))
+    return rows.select("row", "host", "m.*").join(hosts, "host").filter(verdict()).select("row.*")
 
 
 def host_quality_job(spark: SparkSession, folder: str) -> DataFrame:
