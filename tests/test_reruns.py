@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tripflow.plans import reports
 from tripflow.quality.checks import schema_mismatches
-from tripflow.streaming.windows import BATCH_COLUMN, DAY_COLUMN, AdditiveSink
+from tripflow.streaming.changes import ChangeTable, adding
 from tripflow.writers.strategies import read_at
 
 
@@ -35,14 +35,13 @@ def test_window_without_trips_on_a_fresh_folder(spark, sf, scratch):
 
 
 def test_replayed_batch_fills_the_unwritten_day_and_null_keys_merge(spark, scratch):
-    sink = AdditiveSink(f"{scratch}/sink", ["at", "place"], ["n"], lambda b: b.groupBy("at", "place").agg(F.count("*").alias("n")), "at")
+    sink = ChangeTable(f"{scratch}/sink", lambda b: b.groupBy("at", "place").agg(F.count("*").alias("n")), adding(["at", "place"], ["n"]))
     one, two = dt.datetime(2024, 1, 1, 5), dt.datetime(2024, 1, 2, 5)
     kind = "at timestamp_ntz, place long"
     sink(spark.createDataFrame([(one, None)], kind), 0)
     sink(spark.createDataFrame([(one, None)], kind), 1)  # the batch below, cut off after its first day
     sink(spark.createDataFrame([(one, None), (two, 7)], kind), 1)
-    rows = read_at(spark, f"{scratch}/sink").drop(DAY_COLUMN, BATCH_COLUMN).collect()
-    assert sorted((r["at"], r.place, r.n) for r in rows) == [(one, None, 2), (two, 7, 1)]
+    assert sorted((r["at"], r.place, r.n) for r in sink.read(spark).collect()) == [(one, None, 2), (two, 7, 1)]
 
 
 def test_a_missing_column_is_the_only_mismatch(spark):

@@ -173,7 +173,7 @@ def stage_and_report_window(spark: SparkSession, source_dir: str, lake: str, sta
                         for s in services])
     clean = stg_clean_trips(shaped, read_table(spark, source_dir, PAYMENTS), start, end)
     write_time_interval(clean, f"{lake}/staging_trips", "pickup_datetime", start, end,
-                        date_column="pickup_date", only=F.col("service_type").isin(services))
+                        date_column="pickup_date", only=F.col("service_type").isin(list(services)))
 
     # A day's report covers the whole day and all services, whatever part of them this run staged.
     days = window_days(start, end)
