@@ -215,3 +215,30 @@ def test_land_files_copies_and_reports_failures(spark, scratch):
     assert got["landed"]["bytes"] == os.path.getsize(f"{base}/src/{part}")
     assert got["failed"]["attempts"] == 3 and got["failed"]["error"]
     assert spark.read.parquet(f"{base}/lake/raw/green/2024-01").count() == 1
+
+
+def test_ingestion_widens_numbers_that_only_some_files_hold_as_doubles(spark, scratch):
+    # Made-up files: whole passenger counts in January, fractions in February.
+    from tripflow.sources.landing import ingest_raw_trip_files, read_monthly_table
+
+    raw = f"{scratch}/green_tripdata.parquet"
+    for month, count in (("01", "2L"), ("02", "1.5D")):
+        (spark.range(3).selectExpr("id", f"'green_tripdata_2024-{month}.parquet' AS source_file", f"{count} AS passenger_count")
+         .coalesce(1).write.mode("append").parquet(raw))
+    landed = ingest_raw_trip_files(spark, scratch, f"{scratch}/lake", ["green"], (2024, 1), (2024, 2))
+    assert sorted(r["rows"] for r in landed.collect()) == [3, 3]
+    assert {r["passenger_count"] for r in read_monthly_table(spark, f"{scratch}/lake/green_tripdata").collect()} == {2.0, 1.5}
+
+
+def test_csv_conversion_keeps_blanks_and_columns_that_start_empty(spark, scratch):
+    # Made-up months: the fee has no value before February; the base number has blanks around it.
+    months = {}
+    for month, fee in (("2024-01", "CAST(NULL AS DOUBLE)"), ("2024-02", "2.5D"), ("2024-03", "CAST(NULL AS DOUBLE)")):
+        months[month] = f"{scratch}/csv/fhv_tripdata_{month}.csv.gz"
+        files.write_csv(spark.range(2).selectExpr("id", "' B1 ' AS base", f"{fee} AS fee", "CAST(NULL AS STRING) AS never"), months[month], compression="gzip")
+    for some in (["2024-01"], ["2024-01", "2024-02"], list(months)):
+        landing.convert_monthly_csv(spark, {m: months[m] for m in some}, f"{scratch}/parquet")
+        table = landing.read_monthly_table(spark, f"{scratch}/parquet")
+        assert table.count() == 2 * len(some) and "never" in table.columns
+    assert dict(table.dtypes)["fee"] == "double"
+    assert {(r["base"], r["fee"]) for r in table.collect()} == {(" B1 ", None), (" B1 ", 2.5)}

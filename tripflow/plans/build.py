@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import month_start
 from tripflow.plans.staging import stg_fhv_trips, stg_green_trips, stg_yellow_trips
-from tripflow.plans.warehouse import (BUILD_REPORT_COLUMNS, FCT_TRIPS_COLUMNS, FCT_TRIPS_CONTRACT,
+from tripflow.plans.warehouse import (MART_COLUMNS, FCT_TRIPS_COLUMNS, FCT_TRIPS_CONTRACT,
                                       dim_vendors, dim_zones, fct_monthly_zone_revenue,
                                       fct_trips, int_trips, int_trips_unioned)
 from tripflow.quality.checks import (CheckFailed, check_not_null, check_relationships,
@@ -136,10 +136,9 @@ def check_suite(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def build_trip_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full build into a fresh folder under the session's checkpoint folder;
-    reports the mart's keys, total amount and trips."""
+    """Full build into a fresh folder under the session's checkpoint folder; returns the mart."""
     mart = build_trip_warehouse(spark, source_dir, run_folder(spark, "warehouse"))
-    return mart.select(*BUILD_REPORT_COLUMNS)
+    return mart.select(*MART_COLUMNS)
 
 
 def check_suite_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -368,14 +368,6 @@ FROM ({FCT_TRIPS_SQL})
 GROUP BY 1, 2, 3
 """
 
-# Columns the full warehouse build reports from the mart it wrote.
-BUILD_REPORT_COLUMNS = ["pickup_zone", "revenue_month", "service_type",
-                        "revenue_monthly_total_amount", "total_monthly_trips"]
-
-BUILD_TRIP_WAREHOUSE_SQL = f"""
-SELECT {', '.join(BUILD_REPORT_COLUMNS)} FROM ({FCT_MONTHLY_ZONE_REVENUE_SQL})
-"""
-
 MART_KEYS_SQL = f"""
 SELECT pickup_zone, revenue_month, service_type, total_monthly_trips
 FROM ({FCT_MONTHLY_ZONE_REVENUE_SQL})

@@ -62,8 +62,9 @@ def read_csv_inferred(spark: SparkSession, paths, view: str | None = None) -> Da
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
               compression: str = "none") -> None:
-    """Header CSV with NULL as an empty field."""
+    """Header CSV with NULL as an empty field; blanks around a text stay."""
     (df.write.mode("overwrite").option("header", "true").option("compression", compression)
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .partitionBy(*partition_by or []).option("timestampNTZFormat", TS_PATTERN).csv(path))
 
 
@@ -112,14 +113,28 @@ def read_union_by_name(spark: SparkSession, paths: list[str], base: str | None =
 
     Files are grouped by their schema and each group is read in one scan. A
     column missing from a file is NULL for its rows; numbers stored in several
-    types are read in the widest. Other differing types raise ``ValueError``.
+    types are read in the widest. A text column without any value, as an empty
+    column of a CSV file is stored, takes the type of the other files. Other
+    differing types raise ``ValueError``.
     With ``base``, the folders below it name partition columns.
     """
     groups = paths_by_schema(spark, paths)
     target: dict[str, T.DataType] = {}
+    kinds: dict[str, set[str]] = {}
     for schema, _ in groups:
         for f in schema.fields:
-            target[f.name] = _widen(f.name, target.get(f.name, f.dataType), f.dataType)
+            kinds.setdefault(f.name, set()).add(f.dataType.simpleString())
+    for schema, group in groups:
+        mixed = [f.name for f in schema.fields if f.dataType == T.StringType() and len(kinds[f.name]) > 1]
+        values = spark.read.parquet(*group).agg(*[F.count(c) for c in mixed]).first() if mixed else ()
+        untyped = {c for c, n in zip(mixed, values) if n == 0}
+        for f in schema.fields:
+            if f.name in untyped:
+                target.setdefault(f.name, T.NullType())
+            elif target.get(f.name, T.NullType()) == T.NullType():
+                target[f.name] = f.dataType
+            else:
+                target[f.name] = _widen(f.name, target[f.name], f.dataType)
     frames = []
     for _, group in groups:
         reader = spark.read.option("basePath", base) if base else spark.read

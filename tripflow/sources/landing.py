@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripflow.quality.checks import union_all
 from tripflow.sources.files import (parse_landed, paths_by_schema, read_csv_inferred,
                                     read_union_by_name)
-from tripflow.sources.tables import LANDED, RAW_TRIPS, read_table
+from tripflow.sources.tables import LANDED, RAW_TRIPS, read_table, table_path
 from tripflow.writers.strategies import read_at, table_exists, write_partitions
 
 DEFAULT_SERVICES = ("green", "yellow", "fhv")
@@ -78,6 +78,11 @@ def land_monthly_files(manifest: DataFrame, listing: DataFrame) -> DataFrame:
 FILE_PERIOD_PATTERN = r"_tripdata_(\d{4})-(\d{2})"
 
 
+def _data_files(spark: SparkSession, path: str) -> list[str]:
+    """Files of a raw table, whose number types may differ."""
+    return sorted(spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).inputFiles())
+
+
 def ingest_raw_trip_files(spark: SparkSession, source_dir: str, lake: str, services,
                           first: tuple[int, int], last: tuple[int, int]) -> DataFrame:
     """Land each service's monthly files of the range as ``lake/<service>_tripdata``.
@@ -93,7 +98,7 @@ def ingest_raw_trip_files(spark: SparkSession, source_dir: str, lake: str, servi
         # column reaches the Parquet scan, unlike a pattern match.
         names = [r["file_name"] for r in
                  period_manifest(spark, [service], first, last).select("file_name").collect()]
-        raw = read_table(spark, source_dir, RAW_TRIPS[service], merge_schema=True)
+        raw = read_union_by_name(spark, _data_files(spark, table_path(source_dir, RAW_TRIPS[service])))
         rows = (raw.filter(F.col("source_file").isin(names))
                 .withColumn("year", F.regexp_extract("source_file", FILE_PERIOD_PATTERN, 1)
                             .cast("int"))
