@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tripflow.plans import reports
 from tripflow.quality.checks import schema_mismatches
-from tripflow.streaming.changes import ChangeTable, adding
+from tripflow.writers.changes import ChangeTable, adding
 from tripflow.writers.strategies import read_at
 
 
