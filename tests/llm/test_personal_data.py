@@ -29,8 +29,29 @@ def test_forms_equal_brute_force():
         assert pd.entities(text) == plain(text), text
 
 
+def test_spans_and_contexts_are_whole_words():
+    # Invented names longer than any window.
+    name, word = "n" * 500, "w" * 300
+    (found,) = pd.mentions(f"see {name}@here now")
+    assert (found["start"], found["end"], found["pattern"]) == (4, 509, None)
+    assert [m["pattern"] for m in pd.mentions(f"{word} is 0171/5550199")] == [None]
+    assert [m["pattern"] for m in pd.mentions(f"{word} phone is 0171/5550199")] == ["phone is"]
+    rng = random.Random(2)
+    for _ in range(3000):
+        text = "".join(rng.choice(["a", "7", " ", "\n", "b" * 90]) for _ in range(12))
+        spans = sorted(sorted(rng.sample(range(len(text) + 1), 2)) for _ in range(4))
+        borders = pd.Borders(text)
+        for start, end in spans:
+            low, high = start, end
+            while low and not text[low - 1].isspace():
+                low -= 1
+            while high < len(text) and not text[high].isspace():
+                high += 1
+            assert borders.around(start, end) == (low, high), (text, start, end)
+
+
 def test_long_runs_take_linear_time():
-    for text in ("a" * 10**6, "1" * 10**6, "@" * 10**5, "1 " * 10**5, "a@" * 10**5, "1." * 10**5):
+    for text in ("a@b.c," * 10**5, "x" + "12345;" * 10**5, "a" * 10**6, "1" * 10**6, "@" * 10**5, "1 " * 10**5, "a@" * 10**5, "1." * 10**5):
         pd.mentions(text)
 
 

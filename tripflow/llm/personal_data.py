@@ -44,7 +44,7 @@ MARKS = " \u00a0\u202f.\u2010\u2011\u2012\u2013/()[]-"
 NUMBER_OR_AT = re.compile(rf"[0-9](?:[{re.escape(MARKS)}]*+[0-9])*+|@")
 #: Shorter numbers of no known form are not looked at.
 LEAST_DIGITS = 5
-#: Characters looked at on each side of a number or an @ for the rest of its word and the words before it.
+#: Characters looked at before an identifier for the two words of its context.
 REACH = 80
 
 
@@ -84,17 +84,36 @@ def entities(text: str) -> list[tuple[int, int, int]]:
 
 
 def context(text: str, start: int) -> str | None:
-    """The two words before ``start``, in lower case without marks around them."""
-    words = [w.strip(".,;:!?\"'()[]<>|*#=") for w in text[max(0, start - REACH):start].lower().split()]
+    """The two words before ``start``, in lower case without marks around them; None if they are too long."""
+    low = max(0, start - REACH)
+    before = text[low:start]
+    if low and not text[low - 1].isspace():  # the first word is cut off
+        before = SPACE.split(before, maxsplit=1)[1:]
+        before = before[0] if before else ""
+    words = [w.strip(".,;:!?\"'()[]<>|*#=") for w in before.lower().split()]
     words = [w for w in words if w][-2:]
     return " ".join(words) if len(words) == 2 else None
 
 
-def whole_words(text: str, start: int, end: int) -> tuple[int, int]:
-    """The span, widened to the borders of its first and last word."""
-    before = text[max(0, start - REACH):start]
-    after = SPACE.search(text, end, end + REACH)
-    return start - len(SPACE.split(before)[-1]), after.start() if after else min(len(text), end + REACH)
+class Borders:
+    """Widens spans to whole words. A long word is searched once, however many rising spans it holds."""
+
+    def __init__(self, text: str):
+        self.text, self.low, self.high = text, 0, 0  # the last word found
+
+    def around(self, start: int, end: int) -> tuple[int, int]:
+        if self.low <= start < self.high:
+            low = self.low
+        else:
+            reach = REACH
+            while not SPACE.search(self.text, max(0, start - reach), start) and reach < start:
+                reach *= 2
+            low = start - len(SPACE.split(self.text[max(0, start - reach):start])[-1])
+        if not self.low <= end <= self.high:
+            after = SPACE.search(self.text, end)
+            last = SPACE.split(self.text[start:end])
+            self.low, self.high = low if len(last) == 1 else end - len(last[-1]), after.start() if after else len(self.text)
+        return low, self.high
 
 
 def long_enough(number: str) -> bool:
@@ -110,21 +129,21 @@ def mentions(text: str) -> list[dict]:
     """
     known = entities(text)
     found = [(kind, start, end, context(text, start)) for kind, start, end in known]
-    done = 0
-    for low, high in [*sorted(whole_words(text, start, end) for _, start, end in known), (len(text), len(text))]:
+    done, borders, own = 0, Borders(text), Borders(text)
+    for low, high in [*sorted(borders.around(start, end) for start, end in sorted(k[1:] for k in known)), (len(text), len(text))]:
         while done < low and (m := NUMBER_OR_AT.search(text, done, low)):
             if m[0] != "@" and not long_enough(m[0]):
                 done = m.end()
                 continue
-            start, end = whole_words(text, *m.span())
+            start, end = own.around(*m.span())
             start, end = max(start, done), min(end, low)
+            done = end  # what the next line cuts off holds no letter or digit
             while end > m.end() and not text[end - 1].isalnum():
                 end -= 1
             found.append((UNKNOWN, start, end, context(text, start)))
             words = [(w.start(), w.start() + len(w[0].rstrip(MARKS))) for w in WORD.finditer(text, start, end)]
             if len(words) > 1:
                 found += [(UNKNOWN, *w, None) for w in words if long_enough(text[slice(*w)])]
-            done = end
         done = max(done, high)
     return [{"kind": kind, "start": start, "end": end, "value": text[start:end].lower(), "pattern": pattern}
             for kind, start, end, pattern in found]
@@ -167,7 +186,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` with ``plain`` and ``learnt`` spans (kind, start, end; code points) of each document.
 
     ``plain`` holds what the forms find, ``learnt`` what the contexts add. A
-    missing text counts as empty and has two empty lists. Repeated rows are
+    missing text counts as empty and has two empty lists. An empty table gives
+    an empty result. Repeated rows are
     searched each on its own; columns other than ``doc_id`` and ``text`` are
     ignored.
     """
