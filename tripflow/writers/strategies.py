@@ -23,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tripflow.functions import day_of
 from tripflow.operators.filters import in_window
-from tripflow.session import cut_lineage, partitions_for, row_salt
+from tripflow.session import cut_lineage, partitions_for, row_salt, write_aside
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -177,7 +177,13 @@ def write_time_interval(batch: DataFrame, path: str, ts_column: str, start, end,
     are discarded. A day left with no rows is emptied. With ``grain='date'``
     the window is widened to whole days. ``only`` limits the replaced rows
     further, for a batch that covers a part of them, such as some services.
+
+    Rows are ranged by day before the write, so a task writes few days and a
+    day with very many rows is shared by several tasks.
     """
+    def by_day(rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(date_column, row_salt())
+
     spark = batch.sparkSession
     if grain == "date":
         start = _as_datetime(start).date()
@@ -187,16 +193,15 @@ def write_time_interval(batch: DataFrame, path: str, ts_column: str, start, end,
     fresh = batch.filter(inside).withColumn(date_column, day_of(ts_column))
     days = window_days(start, end)
     if not table_exists(spark, path):
-        write_append(fresh, path, [date_column])
+        write_append(by_day(fresh), path, [date_column])
         return
     target = read_at(spark, path)
     fresh = conform_to(fresh, target.schema)
-    kept = target.filter(F.col(date_column).isin(days) & ~(inside if only is None else inside & only))
-    content = cut_lineage(kept.unionByName(fresh))
-    filled = {r[0] for r in content.select(date_column).distinct().collect()}
-    clear_partitions(spark, path, target.schema, date_column,
-                     [d for d in days if d not in filled])
-    write_partitions(content, path, [date_column])
+    stored = target.filter(F.col(date_column).isin(days))
+    content = write_aside(stored.filter(~(inside if only is None else inside & only)).unionByName(fresh))
+    held, filled = ({r[0] for r in rows.select(date_column).distinct().collect()} for rows in (stored, content))
+    clear_partitions(spark, path, target.schema, date_column, sorted(held - filled))
+    write_partitions(by_day(content), path, [date_column])
 
 
 def write_parquet_repartitioned(df: DataFrame, path: str, files: int = 4) -> None:
