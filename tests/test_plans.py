@@ -5,6 +5,7 @@ import re
 
 from tripflow.plans import analytics as A
 from tripflow.plans.warehouse import Model
+from tripflow.session import estimated_bytes, partitions_for
 
 
 def plan(df) -> str:
@@ -74,3 +75,8 @@ def test_month_of_the_mart_reads_only_its_pickups(spark, sf):
     # The condition right above the scan; the scan's own line is cut short in this text.
     assert re.search(r"Filter .*lpep_pickup_datetime#\d+ >= 2024-10-01 00:00:00.*"
                      r"lpep_pickup_datetime#\d+ < 2024-11-01 00:00:00", p)
+
+
+def test_tasks_of_a_large_write_stay_small(spark):
+    trips = spark.range(10**10)
+    assert estimated_bytes(trips) / partitions_for(trips) <= 64 * 1024 * 1024
