@@ -80,6 +80,13 @@ def test_repartitioned_files_are_even(spark, scratch, sf):
     assert max(per_file) - min(per_file) <= 0.01 * sum(per_file)
 
 
+def test_tasks_that_write_the_even_files_read_columns_not_a_shuffle(spark, scratch, monkeypatch):
+    plans = []
+    monkeypatch.setattr(w, "write_replace", lambda df, path: plans.append(df._jdf.queryExecution().executedPlan().toString()))
+    w.write_parquet_repartitioned(spark.range(1000), scratch, 4)
+    assert plans[0].count("FileScan parquet") == 4 and "Exchange" not in plans[0]
+
+
 def test_append_new_columns(spark, scratch):
     name = "grown_" + scratch.rsplit("/", 1)[-1]
     w.write_append_new_columns(spark.createDataFrame([(1, "a")], "k int, s string"), name, scratch)

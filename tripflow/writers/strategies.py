@@ -16,6 +16,7 @@ Writers are single-writer: two jobs must not write the same table at once.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -207,10 +208,22 @@ def write_time_interval(batch: DataFrame, path: str, ts_column: str, start, end,
 def write_parquet_repartitioned(df: DataFrame, path: str, files: int = 4) -> None:
     """Overwrite a dataset as exactly ``files`` Parquet files of near-equal rows.
 
-    A round-robin ``repartition(n)`` deals rows evenly to ``n`` tasks, each of
-    which writes one file.
+    One task has to write each file, and its rows would be several times as
+    large in a shuffle as in Parquet. So a round-robin ``repartition`` first
+    deals them evenly to small tasks, which store each file's share in columns;
+    the task that writes the file reads only that.
     """
-    write_replace(df.repartition(files), path)
+    shares = files * -(-partitions_for(df) // files)
+    dealt = df.repartition(shares).withColumn("_file", F.spark_partition_id() % files)
+    stored = write_aside(dealt, ["_file"])
+    parts = [stored.filter(F.col("_file") == n).drop("_file").coalesce(1) for n in range(files)]
+    conf, merges = df.sparkSession.conf, "spark.sql.unionOutputPartitioning"
+    before = conf.get(merges, None)
+    conf.set(merges, "false")  # else Spark joins the single tasks of a union into one
+    try:
+        write_replace(reduce(DataFrame.unionByName, parts), path)
+    finally:
+        conf.unset(merges) if before is None else conf.set(merges, before)
 
 
 def write_partitioned_clustered(df: DataFrame, path: str, partition_column: str,
