@@ -3,6 +3,7 @@
 import oracle
 from pyspark.sql import functions as F
 
+from tripflow.plans import deliveries
 from tripflow.plans.build import fact_from_raw, read_fact
 from tripflow.plans.deliveries import update_trip_warehouse
 from tripflow.plans.warehouse import fct_monthly_zone_revenue
@@ -47,3 +48,12 @@ def test_a_stopped_run_is_finished_by_the_next(spark, sf, scratch):
     done = update_trip_warehouse(spark, scratch, green.limit(0), yellow.limit(0), payments, zones)
     assert {r["service_type"]: r["fact_trips"] for r in done.collect()} == {
         r["service_type"]: r["count"] for r in fact_from_raw(spark, green, yellow, payments, zones).groupBy("service_type").count().collect()}
+
+
+def test_receiving_files_shuffles_raw_rows_once(spark, scratch, monkeypatch):
+    plans = []
+    monkeypatch.setattr(deliveries, "write_partitions", lambda df, *a: plans.append(df._jdf.queryExecution().executedPlan().toString()))
+    raw = spark.range(10).selectExpr("timestamp_ntz'2024-01-05' AS lpep_pickup_datetime", "'a' AS source_file", "1 AS file_version", "id")
+    monkeypatch.setattr(deliveries, "read_at", lambda *a: None)
+    deliveries.receive(raw, deliveries.GREEN, deliveries.applied_files(spark, scratch), scratch)
+    assert "SortMergeJoin" not in plans[0] and plans[0].count("Exchange rangepartitioning") == 1

@@ -46,11 +46,12 @@ def receive(raw: DataFrame, table: str, applied: DataFrame, warehouse: str) -> D
     """Store the raw rows of files that are newer than the applied ones; return all stored rows.
 
     A file received before but not yet applied, as after a stopped run,
-    replaces its own rows.
+    replaces its own rows. The list of applied files has one row for each file,
+    so it goes to the raw rows, which are shuffled only for the write.
     """
     known = applied.filter(F.col("source_table") == table).select(
         F.col("source_file").alias("_file"), F.col("file_version").alias("_version"))
-    newer = raw.join(known, (F.col("source_file") == F.col("_file")) & (F.col("file_version") <= F.col("_version")), "left_anti")
+    newer = raw.join(F.broadcast(known), (F.col("source_file") == F.col("_file")) & (F.col("file_version") <= F.col("_version")), "left_anti")
     schema = _stored_schema(raw)
     rows = newer.withColumn(FACT_PARTITION, month_start(PICKUP_TIMES[table])).select(*schema.names)
     path = f"{warehouse}/received/{table}"
