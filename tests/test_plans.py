@@ -80,3 +80,9 @@ def test_month_of_the_mart_reads_only_its_pickups(spark, sf):
 def test_tasks_of_a_large_write_stay_small(spark):
     trips = spark.range(10**10)
     assert estimated_bytes(trips) / partitions_for(trips) <= 64 * 1024 * 1024
+
+
+def test_a_table_of_half_a_gigabyte_is_written_by_many_tasks(spark):
+    trips = spark.range(2**26)
+    assert estimated_bytes(trips) == 2**29
+    assert partitions_for(trips) >= 32
