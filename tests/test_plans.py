@@ -5,7 +5,7 @@ import re
 
 from tripflow.plans import analytics as A
 from tripflow.plans.warehouse import Model
-from tripflow.session import estimated_bytes, partitions_for
+from tripflow.session import estimated_bytes, partitions_for, prepare
 
 
 def plan(df) -> str:
@@ -86,3 +86,16 @@ def test_a_table_of_half_a_gigabyte_is_written_by_many_tasks(spark):
     trips = spark.range(2**26)
     assert estimated_bytes(trips) == 2**29
     assert partitions_for(trips) >= 32
+
+
+def test_tasks_that_scan_trips_read_a_small_share_of_large_files(spark, sf, scratch):
+    # Random numbers do not compress: 24 MB in three files, few enough for one task by default.
+    spark.range(3 * 10**6, numPartitions=3).selectExpr("xxhash64(id) AS v").write.parquet(scratch)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        Model(spark, sf)
+        assert spark.read.parquet(scratch).rdd.getNumPartitions() >= 2
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        prepare(spark)

@@ -19,6 +19,7 @@ from tripflow.plans.staging import (GREEN_COLUMNS, STG_GREEN_TRIPS_SQL,
                                     STG_YELLOW_TRIPS_SQL, stg_green_trips,
                                     stg_yellow_trips)
 from tripflow.operators.filters import in_window
+from tripflow.session import prepare
 from tripflow.sources.tables import GREEN, PAYMENTS, YELLOW, ZONES, read_table
 
 UNIONED_COLUMNS = GREEN_COLUMNS + ["service_type"]
@@ -180,7 +181,7 @@ class Model:
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, pickups: tuple | None = None):
-        self.spark = spark
+        self.spark = prepare(spark)
         self.source_dir = source_dir
         self.pickups = pickups
 
